@@ -106,20 +106,31 @@ def literal_text(s: str) -> Column:
     return F.lit(text_literal(s))
 
 
-def sorted_entry_struct(key: Column, value_hex: Column) -> Column:
+ENTRY_TYPE = "struct<klen:int,k:string,kv:string,kids:array<string>>"
+EMPTY_ENTRIES = f"array<{ENTRY_TYPE}>"
+
+
+def sorted_entry_struct(key: Column, value_hex: Column, kids: Column | None = None) -> Column:
     """A struct that sorts map entries by the dag-cbor key order.
 
     ``sort_array`` over these structs orders by UTF-8 length, then by the
-    key text (Spark compares strings bytewise), and the last field carries
-    the already encoded ``key + value`` hex.
+    key text (Spark compares strings bytewise).  ``kv`` carries the encoded
+    ``key + value`` hex and ``kids`` the CIDs linked from the value, so the
+    children of a node can be listed in encoded order.
     """
     return F.struct(
         F.octet_length(key).alias("klen"),
         key.cast("string").alias("k"),
         F.concat(text(key), value_hex).alias("kv"),
+        (kids if kids is not None else F.array().cast("array<string>")).alias("kids"),
     )
 
 
+def children_of_sorted_entries(entries: Column) -> Column:
+    """Linked CIDs of a map's values, in encoded (sorted key) order."""
+    return F.flatten(F.transform(F.sort_array(entries), lambda e: e["kids"]))
+
+
 def map_from_sorted_entries(entries: Column, count: Column | None = None) -> Column:
     """Hex of a CBOR map from an array of ``sorted_entry_struct`` values.
 

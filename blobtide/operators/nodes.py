@@ -127,8 +127,8 @@ def occurrence_entries(occurrences: DataFrame, keys: list[str]) -> DataFrame:
     )
 
 
-def _entry(key: Column, value_hex: Column) -> Column:
-    return cbor.sorted_entry_struct(key, value_hex)
+def _entry(key: Column, value_hex: Column, kids: Column | None = None) -> Column:
+    return cbor.sorted_entry_struct(key, value_hex, kids)
 
 
 def shard_nodes(entries: DataFrame, keys: list[str]) -> DataFrame:
@@ -148,9 +148,10 @@ def shard_nodes(entries: DataFrame, keys: list[str]) -> DataFrame:
             F.min("versioned_hash").alias("first_hash"),
             F.max("versioned_hash").alias("last_hash"),
             F.count("*").cast("int").alias("hash_count"),
-            F.collect_list(_entry(F.col("versioned_hash"), F.col("links_hex"))).alias("ents"),
+            F.collect_list(_entry(F.col("versioned_hash"), F.col("links_hex"), F.col("meta_cids"))).alias("ents"),
         )
         .withColumn("shard_hex", cbor.map_from_sorted_entries(F.col("ents")))
+        .withColumn("children", cbor.children_of_sorted_entries(F.col("ents")))
         .withColumn("shard_cid_hex", cidf.cbor_cid_hex_of_node(F.col("shard_hex")))
         .withColumn("shard_cid", cidf.cid_text_from_hex(F.col("shard_cid_hex")))
         .drop("ents")
@@ -199,7 +200,7 @@ def sharded_index_hex(shard_links_hex: Column) -> Column:
 
 
 def empty_index_hex() -> Column:
-    return inline_index_hex(F.array().cast("array<struct<klen:int,k:string,kv:string>>"))
+    return inline_index_hex(F.array().cast(cbor.EMPTY_ENTRIES))
 
 
 def epoch_nodes_from_occurrences(
@@ -235,18 +236,26 @@ def epoch_nodes_from_occurrences(
     sharded_entries = entries.where(F.col("blob_count") >= threshold)
 
     inline = inline_entries.groupBy(*keys).agg(
-        F.collect_list(_entry(F.col("versioned_hash"), F.col("links_hex"))).alias("ents")
-    ).select(*keys, inline_index_hex(F.col("ents")).alias("index_hex"), F.lit("map").alias("index_type"))
+        F.collect_list(_entry(F.col("versioned_hash"), F.col("links_hex"), F.col("meta_cids"))).alias("ents")
+    ).select(
+        *keys,
+        inline_index_hex(F.col("ents")).alias("index_hex"),
+        F.lit("map").alias("index_type"),
+        cbor.children_of_sorted_entries(F.col("ents")).alias("children"),
+    )
 
     shards = shard_nodes(sharded_entries.drop("blob_count"), keys)
     sharded = shards.groupBy(*keys).agg(
         F.sort_array(
-            F.collect_list(F.struct("shard", cbor.link_from_cid_hex(F.col("shard_cid_hex")).alias("l")))
+            F.collect_list(
+                F.struct("shard", cbor.link_from_cid_hex(F.col("shard_cid_hex")).alias("l"), F.col("shard_cid").alias("c"))
+            )
         ).alias("sl")
     ).select(
         *keys,
         sharded_index_hex(F.transform("sl", lambda s: s["l"])).alias("index_hex"),
         F.lit("hamt").alias("index_type"),
+        F.transform("sl", lambda s: s["c"]).alias("children"),
     )
 
     index = inline.unionByName(sharded)
@@ -285,6 +294,7 @@ def empty_epoch_nodes(epochs: DataFrame, params: DataFrame) -> DataFrame:
         .withColumn("blob_count", F.lit(0))
         .withColumn("size_bytes", F.lit(0).cast("long"))
         .withColumn("index_type", F.lit("map"))
+        .withColumn("children", F.array().cast("array<string>"))
         .withColumn(
             "node_hex",
             epoch_node_hex(
@@ -313,7 +323,7 @@ def page_start(epoch: Column, page_size: int) -> Column:
 
 
 def _epoch_link_entries(epoch: Column, cid_text: Column) -> Column:
-    return _entry(epoch.cast("string"), cidf.link_to_cid_text(cid_text))
+    return _entry(epoch.cast("string"), cidf.link_to_cid_text(cid_text), F.array(cid_text))
 
 
 def page_nodes(epochs: DataFrame, page_size: int = DEFAULT_PAGE_SIZE) -> DataFrame:
@@ -338,6 +348,7 @@ def page_nodes(epochs: DataFrame, page_size: int = DEFAULT_PAGE_SIZE) -> DataFra
             "node_hex",
             cbor.fixed_map([("epochs", cbor.map_from_sorted_entries(F.col("ents")))]),
         )
+        .withColumn("children", cbor.children_of_sorted_entries(F.col("ents")))
         .withColumn("cid_hex", cidf.cbor_cid_hex_of_node(F.col("node_hex")))
         .withColumn("cid", cidf.cid_text_from_hex(F.col("cid_hex")))
         .withColumn("node_size", cidf.node_size(F.col("node_hex")))
@@ -358,10 +369,10 @@ def root_nodes(pages: DataFrame, networks: DataFrame, page_size: int = DEFAULT_P
         F.max("last_epoch").alias("latest_epoch"),
         F.sum("size_bytes").cast("long").alias("total_size_bytes"),
         F.collect_list(
-            _entry(F.col("page_start").cast("string"), cbor.link_from_cid_hex(F.col("cid_hex")))
+            _entry(F.col("page_start").cast("string"), cbor.link_from_cid_hex(F.col("cid_hex")), F.array("cid"))
         ).alias("ents"),
     )
-    empty = F.array().cast("array<struct<klen:int,k:string,kv:string>>")
+    empty = F.array().cast(cbor.EMPTY_ENTRIES)
     return (
         networks.select("network")
         .join(per_network, "network", "left")
@@ -373,6 +384,7 @@ def root_nodes(pages: DataFrame, networks: DataFrame, page_size: int = DEFAULT_P
             F.coalesce("ents", empty).alias("ents"),
         )
         .withColumn("page_size", F.lit(ps))
+        .withColumn("children", cbor.children_of_sorted_entries(F.col("ents")))
         .withColumn(
             "node_hex",
             cbor.fixed_map(
@@ -429,5 +441,6 @@ def range_nodes(epochs: DataFrame, ranges: DataFrame) -> DataFrame:
         .withColumn("cid_hex", cidf.cbor_cid_hex_of_node(F.col("node_hex")))
         .withColumn("cid", cidf.cid_text_from_hex(F.col("cid_hex")))
         .withColumn("node_size", cidf.node_size(F.col("node_hex")))
+        .withColumn("children", cbor.children_of_sorted_entries(F.col("ents")))
         .drop("ents")
     )
