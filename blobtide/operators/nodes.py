@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from blobtide.functions import cbor
 from blobtide.functions import cid as cidf
+from blobtide.operators import ranges as ranges_mod
 
 SHARD_SIZE = 256
 DEFAULT_THRESHOLD = 5000
@@ -408,15 +409,14 @@ def root_nodes(pages: DataFrame, networks: DataFrame, page_size: int = DEFAULT_P
 def range_nodes(epochs: DataFrame, ranges: DataFrame) -> DataFrame:
     """Unpaged roots over the epochs inside each inclusive range.
 
-    ``epochs``: network, epoch, cid, size_bytes.  ``ranges``: network, lo, hi
-    (a short list supplied by the caller, so it is broadcast).  Ranges with
-    no epochs give no row; first and last epoch are those present.
+    ``epochs``: network, epoch, cid, size_bytes.  ``ranges``: network, lo, hi.
+    Ranges with no epochs give no row; first and last epoch are those
+    present.  The join is bucketed (see ``ranges.range_join``), so neither
+    side needs to fit in memory.
     """
-    r = F.broadcast(ranges.select("network", "lo", "hi"))
-    joined = epochs.join(
-        r,
-        (epochs["network"] == r["network"]) & epochs["epoch"].between(r["lo"], r["hi"]),
-    ).select(epochs["network"], "lo", "hi", "epoch", "cid", "size_bytes")
+    joined = ranges_mod.range_join(
+        epochs.select("network", "epoch", "cid", "size_bytes"), ranges, ["network"]
+    )
     return (
         joined.groupBy("network", "lo", "hi")
         .agg(

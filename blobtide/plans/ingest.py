@@ -256,20 +256,28 @@ def epoch_catalog_rows(epochs: DataFrame, params: DataFrame) -> DataFrame:
     )
 
 
-def _touched(store: Store, name: str, updates: DataFrame) -> DataFrame:
-    """Existing rows of the (network, epoch bucket) partitions that updates touch."""
+def _touched(store: Store, name: str, updates: DataFrame, key: list[str] | None = None) -> DataFrame:
+    """Existing rows of the (network, epoch bucket) partitions an upsert touches.
+
+    Those are the partitions of the updates and, when the key does not pin
+    the partition (the commitment key), the partitions of existing rows that
+    share a key with an update.
+    """
     from blobtide.plans.store import epoch_bucket
 
-    keys = updates.select("network", epoch_bucket("epoch").alias("b")).distinct()
     current = store.read(name).withColumn("b", epoch_bucket("epoch"))
-    return current.join(keys, ["network", "b"], "left_semi").drop("b")
+    keys = updates.select("network", epoch_bucket("epoch").alias("b"))
+    if key is not None and not {"network", "epoch"} <= set(key):
+        matched = current.join(updates.select(*key).distinct(), key, "left_semi").select("network", "b")
+        keys = keys.unionByName(matched)
+    return current.join(keys.distinct(), ["network", "b"], "left_semi").drop("b")
 
 
 def upsert_blob_rows(store: Store, updates: DataFrame, key: list[str] | None = None) -> None:
     """Merge blob rows on the key, keeping identity fields on conflict."""
     key = key or BLOB_KEY
     replace = ["slot_time", "data_cid", "meta_cid", "versioned_hash", "tx_hash", "block_number", "block_hash", "created_at"]
-    merged = merge.merge_rows(_touched(store, "blob_rows", updates), updates, key, replace, BLOB_COLUMNS)
+    merged = merge.merge_rows(_touched(store, "blob_rows", updates, key), updates, key, replace, BLOB_COLUMNS)
     store.replace_partitions("blob_rows", merged)
 
 
