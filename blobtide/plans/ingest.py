@@ -304,7 +304,17 @@ def move_cursor(store: Store, kind: str, targets: DataFrame) -> None:
 # The backfill job
 
 
-def index_landed_epochs_into(
+@dataclass
+class Backfill:
+    """A planned backfill: outcomes and everything it will write."""
+
+    result: DataFrame      # network, epoch, outcome, cid, blob_count, size_bytes (checkpointed)
+    blocks: DataFrame      # payload, metadata, shard and epoch blocks
+    blob_rows: DataFrame   # catalog rows of the indexed epochs' blobs
+    epoch_rows: DataFrame  # catalog rows of indexed and rebuilt epochs
+
+
+def plan_backfill(
     store: Store,
     responses: DataFrame,
     beacon_blocks: DataFrame,
@@ -312,14 +322,13 @@ def index_landed_epochs_into(
     params: DataFrame,
     requested: DataFrame | None = None,
     threshold: int = nodes.DEFAULT_THRESHOLD,
-    cursor_kind: str = "backfill",
-) -> DataFrame:
-    """Index requested epochs into the store and return one outcome per epoch.
+) -> Backfill:
+    """Classify and build the requested epochs against the store's catalog.
 
     outcome: 'skipped' (epoch row exists), 'rebuilt' (blob rows exist; the
     node is built from them), 'failed' (fetch incomplete or invalid) or
-    'indexed'.  The plan is checkpointed before anything is written, so the
-    outcomes reflect the catalog as it was.
+    'indexed'.  The outcomes are checkpointed, so they reflect the catalog
+    as it was before anything is written.
     """
     if requested is None:
         requested = landed.requested_epochs(responses, params)
@@ -331,6 +340,7 @@ def index_landed_epochs_into(
         requested.join(epochs_now, KEYS, "left").join(blob_keys, KEYS, "left")
         .withColumn("has_epoch", F.coalesce("has_epoch", F.lit(False)))
         .withColumn("has_blobs", F.coalesce("has_blobs", F.lit(False)))
+        .checkpoint()
     )
     to_fetch = classified.where(~F.col("has_epoch") & ~F.col("has_blobs")).select(*KEYS)
     to_rebuild = classified.where(~F.col("has_epoch") & F.col("has_blobs")).select(*KEYS)
@@ -350,34 +360,61 @@ def index_landed_epochs_into(
         .when(F.col("status") == "ok", "indexed")
         .otherwise("failed")
     )
+    built = F.col("outcome").isin("indexed", "rebuilt")
     result = (
         classified.join(ix.status.select(*KEYS, "status"), KEYS, "left")
         .join(new_epochs.select(*KEYS, "cid", "blob_count", "size_bytes"), KEYS, "left")
         .select(*KEYS, outcome.alias("outcome"), "cid", F.col("blob_count").cast("int"), "size_bytes")
-        .withColumn("cid", F.when(F.col("outcome").isin("indexed", "rebuilt"), F.col("cid")))
-        .withColumn("blob_count", F.when(F.col("outcome").isin("indexed", "rebuilt"), F.col("blob_count")))
-        .withColumn("size_bytes", F.when(F.col("outcome").isin("indexed", "rebuilt"), F.col("size_bytes")))
+        .withColumn("cid", F.when(built, F.col("cid")))
+        .withColumn("blob_count", F.when(built, F.col("blob_count")))
+        .withColumn("size_bytes", F.when(built, F.col("size_bytes")))
         .checkpoint()
     )
-
-    # 1. blocks: payloads, metadata, shards and epoch nodes
     blocks = dag_blocks_of(ix).unionByName(dag.block_rows(rebuilt_shards, "shard_hex", "shard_cid", "children"))
     blocks = blocks.unionByName(dag.block_rows(rebuilt, "node_hex", "cid", "children"))
-    dag.store_new_blocks(store, blocks)
-    # 2. blob rows of indexed epochs, before their epoch rows
-    upsert_blob_rows(store, blob_catalog_rows(ix.blobs, params).checkpoint())
-    # 3. epoch rows of indexed and rebuilt epochs
-    done = result.where(F.col("outcome").isin("indexed", "rebuilt")).select(*KEYS, "cid", "blob_count", "size_bytes")
-    upsert_epoch_rows(store, epoch_catalog_rows(done, params).checkpoint())
-    # 4. cursor over the unbroken prefix of successes
+    done = result.where(built).select(*KEYS, "cid", "blob_count", "size_bytes")
+    return Backfill(result, blocks, blob_catalog_rows(ix.blobs, params), epoch_catalog_rows(done, params))
+
+
+def unbroken_prefix(result: DataFrame) -> DataFrame:
+    """Per network, the highest epoch with no failed epoch at or below it (network, value)."""
     per_net = result.groupBy("network").agg(F.min(F.when(F.col("outcome") == "failed", F.col("epoch"))).alias("f"))
-    prefix = result.join(per_net, "network").where(
-        (F.col("outcome") != "failed") & (F.col("f").isNull() | (F.col("epoch") < F.col("f")))
-    ).groupBy("network").agg(F.max("epoch").alias("value"))
-    move_cursor(store, cursor_kind, prefix)
-    # 5. one root refresh
+    return (
+        result.join(per_net, "network")
+        .where((F.col("outcome") != "failed") & (F.col("f").isNull() | (F.col("epoch") < F.col("f"))))
+        .groupBy("network")
+        .agg(F.max("epoch").alias("value"))
+    )
+
+
+def apply_backfill(store: Store, plan: Backfill, params: DataFrame, cursor_kind: str = "backfill") -> None:
+    """Write a planned backfill in crash-safe order.
+
+    Blocks first, then blob rows, then epoch rows (an epoch row marks its
+    epoch done), then the cursor over the unbroken prefix of successes, and
+    one root refresh at the end.
+    """
+    dag.store_new_blocks(store, plan.blocks)
+    upsert_blob_rows(store, plan.blob_rows.checkpoint())
+    upsert_epoch_rows(store, plan.epoch_rows.checkpoint())
+    move_cursor(store, cursor_kind, unbroken_prefix(plan.result))
     dag.root_refresh_into(store, params)
-    return result
+
+
+def index_landed_epochs_into(
+    store: Store,
+    responses: DataFrame,
+    beacon_blocks: DataFrame,
+    exec_blocks: DataFrame,
+    params: DataFrame,
+    requested: DataFrame | None = None,
+    threshold: int = nodes.DEFAULT_THRESHOLD,
+    cursor_kind: str = "backfill",
+) -> DataFrame:
+    """Index requested epochs into the store and return one outcome per epoch."""
+    plan = plan_backfill(store, responses, beacon_blocks, exec_blocks, params, requested, threshold)
+    apply_backfill(store, plan, params, cursor_kind)
+    return plan.result
 
 
 def index_landed_epochs(spark: SparkSession, base: str) -> DataFrame:
