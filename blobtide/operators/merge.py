@@ -61,3 +61,15 @@ def one_per_key(df: DataFrame, key: Sequence[str], order: Sequence) -> DataFrame
     )
     best = df.groupBy(*key).agg(F.min(packed).alias("_best"))
     return best.select(*key, *[F.col(f"_best.{c}").alias(c) for c in rest])
+
+
+def last_per_key(df: DataFrame, key: Sequence[str], order: Sequence) -> DataFrame:
+    """Keep one row per key: the one with the largest ``order`` tuple (see ``one_per_key``)."""
+    rest = [c for c in df.columns if c not in key]
+    ordering = [o if not isinstance(o, str) else F.col(o) for o in order]
+    packed = F.struct(
+        *[o.alias(f"_o{i}") for i, o in enumerate(ordering)],
+        *[F.col(c).alias(c) for c in rest],
+    )
+    best = df.groupBy(*key).agg(F.max(packed).alias("_best"))
+    return best.select(*key, *[F.col(f"_best.{c}").alias(c) for c in rest])
