@@ -208,6 +208,7 @@ def epoch_nodes_from_occurrences(
     occurrences: DataFrame,
     params: DataFrame,
     threshold: int = DEFAULT_THRESHOLD,
+    extra_keys: list[str] | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """Build epoch nodes (and shard nodes) from blob occurrences.
 
@@ -221,12 +222,13 @@ def epoch_nodes_from_occurrences(
 
     Shuffles: the occurrences are clustered once by (network, epoch); the
     per-hash, per-shard and per-epoch aggregations all reuse that
-    partitioning.  Payloads never enter this plan.
+    partitioning.  Payloads never enter this plan.  ``extra_keys`` build
+    several versions of one epoch side by side (one per extra key value).
     """
-    keys = ["network", "epoch"]
+    keys = ["network", "epoch", *(extra_keys or [])]
     occ = occurrences.select(
-        "network", "epoch", "slot", "blob_index", "versioned_hash", "meta_cid", "size_bytes"
-    ).repartition("network", "epoch")
+        *keys, "slot", "blob_index", "versioned_hash", "meta_cid", "size_bytes"
+    ).repartition(*keys)
     totals = occ.groupBy(*keys).agg(
         F.count("*").cast("int").alias("blob_count"),
         F.sum("size_bytes").cast("long").alias("size_bytes"),

@@ -26,7 +26,7 @@ from blobtide.session import prepare, shared_dir
 
 EPOCH_BUCKET = 1024
 PARTITIONED = {"epoch_rows", "blob_rows"}
-APPEND_ONLY = {"dag_blocks", "pins", "outbox", "quarantine", "links", "archives"}
+APPEND_ONLY = {"dag_blocks", "pins", "outbox", "quarantine", "links", "archives", "receipts", "live_outcomes", "finality"}
 
 
 def _exists(path: str) -> bool:
