@@ -11,12 +11,27 @@ from pyspark.sql import DataFrame, SparkSession
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
+# Split sizing for scans, applied only where the session keeps Spark's
+# defaults (an explicit setting always wins).  Payload tables hold
+# zero-padded hex or binary payloads that compress many times over, so a
+# split is sized on far fewer compressed bytes than the default 128 MB, and
+# the open cost is lowered so a small table still spreads over every core.
+SPLIT_DEFAULTS = {
+    "spark.sql.files.maxPartitionBytes": ({"134217728b", "128MB", "134217728"}, "32MB"),
+    "spark.sql.files.openCostInBytes": ({"4194304b", "4MB", "4194304"}, "256KB"),
+}
+
+
 def prepare(spark: SparkSession) -> SparkSession:
     """Pin the settings every job relies on.
 
     Times are UTC throughout the catalog, so the session zone is set to UTC.
+    Scan split sizes are tuned for payload tables unless already set.
     """
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+    for key, (defaults, value) in SPLIT_DEFAULTS.items():
+        if spark.conf.get(key) in defaults:
+            spark.conf.set(key, value)
     return spark
 
 
