@@ -171,3 +171,12 @@ def root_refresh(spark: SparkSession, base: str, page_size: int = nodes.DEFAULT_
     """Refresh every network's paged root in a fresh store seeded from ``base``."""
     store = open_store(spark, base, "root-refresh")
     return root_refresh_into(store, store.read("chain_params"), page_size)
+
+
+# Reference SQL (DuckDB) for the occurrence index over the blob_rows view.
+OCCURRENCE_INDEX_SQL = """
+SELECT network, epoch, versioned_hash,
+       list(meta_cid ORDER BY slot, blob_index, meta_cid) AS meta_cids,
+       CAST(count(*) AS INTEGER) AS occurrences
+FROM blob_rows GROUP BY network, epoch, versioned_hash
+"""

@@ -271,3 +271,23 @@ def pin_existing(spark: SparkSession, base: str, limit: int = 0, dry_run: bool =
         store = open_store(spark, None, "pins")
         store.append("pins", plan.where(F.col("state") == "to_pin").select("cid"))
     return plan
+
+
+# Reference SQL (DuckDB) over the tables registered as views under their names.
+BLOCK_PRESENCE_SQL = """
+WITH j AS (
+  SELECT e.network, e.epoch,
+         regexp_full_match(e.cid, 'b[a-z2-7]{58}') AND EXISTS (SELECT 1 FROM dag_blocks d WHERE d.cid = e.cid) AS ok
+  FROM epoch_rows e
+)
+SELECT network, count(*) FILTER (WHERE ok) AS present, count(*) AS total,
+       CASE WHEN count(*) > 0 THEN round(100.0 * count(*) FILTER (WHERE ok) / count(*), 2) ELSE 0.0 END AS percent,
+       coalesce(list(epoch ORDER BY epoch) FILTER (WHERE NOT ok), []) AS missing
+FROM j GROUP BY network
+"""
+
+BLOCK_FETCH_SQL = """
+WITH r AS (SELECT data_cid AS cid FROM blob_rows UNION SELECT meta_cid FROM blob_rows)
+SELECT r.cid, d.cid IS NULL AS missing, d.size_bytes, d.data
+FROM r LEFT JOIN dag_blocks d ON d.cid = r.cid
+"""

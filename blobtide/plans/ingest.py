@@ -424,3 +424,31 @@ def index_landed_epochs(spark: SparkSession, base: str) -> DataFrame:
     return index_landed_epochs_into(
         store, t.sidecar_responses, t.beacon_blocks, t.exec_blocks, t.chain_params
     )
+
+
+# Reference SQL (DuckDB) over the tables registered as views under their names.
+CHAIN_TIME_SQL = """
+SELECT b.commitment, b.network, b.slot, b.epoch,
+       b.slot // p.slots_per_epoch AS epoch_of_slot,
+       b.epoch * p.slots_per_epoch AS first_slot,
+       p.genesis_time + to_seconds(b.slot * p.seconds_per_slot) AS slot_time,
+       p.genesis_time + to_seconds(b.epoch * p.slots_per_epoch * p.seconds_per_slot) AS epoch_time
+FROM blob_rows b JOIN chain_params p ON p.network = b.network
+"""
+
+EXECUTION_PAYLOAD_SCAN_SQL = """
+WITH latest AS (
+  SELECT network, block_root, body FROM beacon_blocks WHERE status = 200
+  QUALIFY row_number() OVER (PARTITION BY network, block_root ORDER BY fetched_at DESC, request_id DESC) = 1
+),
+p AS (
+  SELECT network, block_root,
+    CASE WHEN json_valid(body) THEN json_extract_string(body, '$.data.message.body.execution_payload.block_hash') END AS block_hash,
+    CASE WHEN json_valid(body) THEN json_extract_string(body, '$.data.message.body.execution_payload.block_number') END AS num
+  FROM latest
+)
+SELECT network, block_root, block_hash,
+       CASE WHEN coalesce(block_hash <> '', false) THEN TRY_CAST(num AS BIGINT) END AS block_number,
+       coalesce(block_hash <> '', false) AS has_payload
+FROM p
+"""

@@ -313,3 +313,25 @@ def rollback_catalog(spark: SparkSession, base: str, network: str = "mainnet", n
     blobs = store.read("blob_rows").select(F.lit("blob").alias("kind"), F.col("commitment").alias("id"), "network", "epoch")
     return epochs.unionByName(blobs)
 
+
+
+# Reference SQL (DuckDB) over the tables registered as views under their names.
+PENDING_EPOCHS_SQL = """
+WITH known AS (SELECT network, epoch FROM epoch_rows UNION SELECT network, epoch FROM blob_rows),
+bounds AS (SELECT network, min(epoch) AS mn, max(epoch) AS mx FROM known GROUP BY network),
+span AS (SELECT network, unnest(generate_series(mn, mx)) AS epoch FROM bounds)
+SELECT s.epoch,
+  CASE WHEN EXISTS (SELECT 1 FROM epoch_rows e WHERE e.network = s.network AND e.epoch = s.epoch) THEN 'skip'
+       WHEN EXISTS (SELECT 1 FROM blob_rows b WHERE b.network = s.network AND b.epoch = s.epoch) THEN 'rebuild'
+       ELSE 'fetch' END AS action
+FROM span s
+"""
+
+ROLLBACK_CATALOG_SQL = """
+WITH cut AS (SELECT coalesce((min(epoch) + max(epoch)) // 2, 0) AS n FROM epoch_rows WHERE network = 'mainnet')
+SELECT 'epoch' AS kind, CAST(epoch AS VARCHAR) AS id, network, epoch FROM epoch_rows
+WHERE NOT (network = 'mainnet' AND epoch > (SELECT n FROM cut))
+UNION ALL
+SELECT 'blob', commitment, network, epoch FROM blob_rows
+WHERE NOT (network = 'mainnet' AND epoch > (SELECT n FROM cut))
+"""
