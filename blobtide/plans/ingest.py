@@ -138,12 +138,19 @@ def index_epochs(
     instead.  Otherwise blobs are unenriched.  Zero-blob 'ok' epochs get an
     empty epoch node.
     """
-    status = landed.epoch_fetch_status(responses, params, requested)
+    # Bodies are parsed, decoded and hashed once; the per-sidecar rows (with
+    # payload bytes, without the hex text) are checkpointed and every later
+    # step reads them instead of parsing the JSON again.
+    parsed = landed.parse_sidecars(responses, params, keep_payload=True).drop("blob_hex").checkpoint()
+    status = landed.epoch_fetch_status(responses, params, requested, parsed.drop("data"))
     ok = status.where(F.col("status") == "ok").select(*KEYS)
-    parsed = landed.parse_sidecars(responses, params, keep_payload=True).where(~F.col("unparseable"))
     winners = landed.slot_winners(responses).where(F.col("status") == 200).select("network", "slot", "request_id")
-    fetched = parsed.join(ok, KEYS, "left_semi").join(winners, ["network", "slot", "request_id"], "left_semi")
-    narrow = fetched.drop("blob_hex", "data")
+    fetched = landed.distinct_sidecars(
+        parsed.drop("data").where(~F.col("unparseable"))
+        .join(ok, KEYS, "left_semi")
+        .join(winners, ["network", "slot", "request_id"], "left_semi")
+    )
+    narrow = fetched
     if payloads is not None and tx_index is not None:
         enriched = landed.tx_enrich(narrow, payloads, tx_index)
     elif tx_fields is not None:
@@ -173,7 +180,13 @@ def index_epochs(
     )
     cols = ["network", "epoch", "cid", "blob_count", "size_bytes", "index_type", "node_hex", "node_size", "children"]
     epochs = built.select(*cols).unionByName(empties.select(*cols))
-    return Indexed(status, blobs, epochs, shards, fetched.select(F.col("data_cid").alias("cid"), "data"))
+    # Payload rows of the fetched blobs, matched by CID: the block sink
+    # deduplicates on the same key, so the payload crosses one shuffle.
+    needed = fetched.select(F.col("data_cid").alias("cid")).where(F.col("cid").isNotNull()).distinct()
+    payload_rows = parsed.where(F.col("data").isNotNull()).select(F.col("data_cid").alias("cid"), "data").join(
+        needed, "cid", "left_semi"
+    )
+    return Indexed(status, blobs, epochs, shards, payload_rows)
 
 
 def dag_blocks_of(ix: Indexed) -> DataFrame:

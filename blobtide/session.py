@@ -11,14 +11,17 @@ from pyspark.sql import DataFrame, SparkSession
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
-# Split sizing for scans, applied only where the session keeps Spark's
-# defaults (an explicit setting always wins).  Payload tables hold
-# zero-padded hex or binary payloads that compress many times over, so a
-# split is sized on far fewer compressed bytes than the default 128 MB, and
-# the open cost is lowered so a small table still spreads over every core.
+# Scan sizing, applied only where the session keeps Spark's defaults (an
+# explicit setting always wins).  Payload tables hold zero-padded hex or
+# binary payloads that compress many times over, so a split is sized on far
+# fewer compressed bytes than the default 128 MB, the open cost is lowered
+# so a small table still spreads over every core, and the vectorized reader
+# decodes 64 rows at a time instead of 4096 (4096 payload rows of 256 KiB
+# would be 1 GiB per task).
 SPLIT_DEFAULTS = {
     "spark.sql.files.maxPartitionBytes": ({"134217728b", "128MB", "134217728"}, "32MB"),
     "spark.sql.files.openCostInBytes": ({"4194304b", "4MB", "4194304"}, "256KB"),
+    "spark.sql.parquet.columnarReaderBatchSize": ({"4096"}, "64"),
 }
 
 

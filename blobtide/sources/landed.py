@@ -129,15 +129,28 @@ def parse_sidecars(responses: DataFrame, params: DataFrame, keep_payload: bool =
         .withColumn("versioned_hash", F.when(F.col("c_bytes").isNotNull(), versioned_hash(F.col("c_bytes"))))
     )
     out = with_epoch(out, params)
-    cols = [
-        "network", "slot", "epoch", "request_id", "pos", "blob_index", "commitment", "block_root",
-        "data_cid", "size_bytes", "versioned_hash", "valid", "bad_payload", "unparseable",
-    ]
+    cols = list(NARROW)
     if keep_payload:
         cols += ["blob_hex", "data"]
     return out.select(*cols)
 
 
+NARROW = [
+    "network", "slot", "epoch", "request_id", "pos", "blob_index", "commitment", "block_root",
+    "data_cid", "size_bytes", "versioned_hash", "valid", "bad_payload", "unparseable",
+]
+
+
+def distinct_sidecars(parsed: DataFrame) -> DataFrame:
+    """Drop sidecars of copied response rows.
+
+    Copies of a response share its request_id, so (request_id, position in
+    the body) identifies a sidecar.  Callers apply this to narrow rows, so
+    the shuffle carries no payload.
+    """
+    return parsed.dropDuplicates(["request_id", "pos"])
+
+
 def requested_epochs(
     responses: DataFrame,
     params: DataFrame,
@@ -167,6 +180,7 @@ def epoch_fetch_status(
     responses: DataFrame,
     params: DataFrame,
     requested: DataFrame | None = None,
+    parsed: DataFrame | None = None,
 ) -> DataFrame:
     """Per requested epoch: ok, missing_slot, error or bad_payload.
 
@@ -174,6 +188,7 @@ def epoch_fetch_status(
     latest response is neither 200 nor 404; bad_payload: a winning 200 body
     holds a blob that is not hex or a commitment of odd length.
     missed_slots counts latest 404s; blob_count counts sidecars (0 unless ok).
+    ``parsed`` reuses sidecars already parsed by ``parse_sidecars``.
     """
     if requested is None:
         requested = requested_epochs(responses, params)
@@ -183,8 +198,10 @@ def epoch_fetch_status(
         F.count_if(F.col("status").isin(200, 404)).alias("slots_ok"),
         F.count_if(F.col("status") == 404).cast("int").alias("missed_slots"),
     )
+    if parsed is None:
+        parsed = parse_sidecars(responses, params)
     blobs = (
-        parse_sidecars(responses, params)
+        distinct_sidecars(parsed.select(*NARROW))
         .join(winners.select("network", "slot", "request_id"), ["network", "slot", "request_id"], "left_semi")
         .groupBy("network", "epoch")
         .agg(
@@ -215,8 +232,10 @@ def epoch_fetch_status(
 def winning_sidecars(responses: DataFrame, params: DataFrame, keep_payload: bool = False) -> DataFrame:
     """Sidecars of each slot's latest response (only 200 bodies carry any)."""
     winners = slot_winners(responses).where(F.col("status") == 200).select("network", "slot", "request_id")
-    return parse_sidecars(responses, params, keep_payload).where(~F.col("unparseable")).join(
-        winners, ["network", "slot", "request_id"], "left_semi"
+    return distinct_sidecars(
+        parse_sidecars(responses, params, keep_payload).where(~F.col("unparseable")).join(
+            winners, ["network", "slot", "request_id"], "left_semi"
+        )
     )
 
 
