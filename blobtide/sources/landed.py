@@ -124,7 +124,8 @@ def parse_sidecars(responses: DataFrame, params: DataFrame, keep_payload: bool =
             "bad_payload",
             F.col("unparseable") | F.col("data").isNull() | F.coalesce(F.col("odd_commitment"), F.lit(True)),
         )
-        .withColumn("data_cid", F.when(F.col("data").isNotNull(), cidf.raw_cid(F.col("data"))))
+        .withColumn("data_cid_hex", F.when(F.col("data").isNotNull(), cidf.raw_cid_hex(F.col("data"))))
+        .withColumn("data_cid", cidf.cid_text_from_hex(F.col("data_cid_hex")))
         .withColumn("size_bytes", F.octet_length("data").cast("long"))
         .withColumn("versioned_hash", F.when(F.col("c_bytes").isNotNull(), versioned_hash(F.col("c_bytes"))))
     )

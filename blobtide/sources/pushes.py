@@ -96,45 +96,57 @@ def scan(pushes: DataFrame) -> DataFrame:
 def for_network(records: DataFrame, params: DataFrame, network: str) -> DataFrame:
     """Tag records with the network and its slots_per_epoch.
 
-    Pushed records carry no network; the job's network parameter applies.
-    The chain parameter table is fixed at one row per network, so it is
-    broadcast.
+    Pushed records carry no network; the job's network parameter applies,
+    and its slots_per_epoch (one value of the fixed parameter table) becomes
+    a literal of the plan.
     """
-    p = F.broadcast(params.where(F.col("network") == network).select("network", "slots_per_epoch"))
-    return records.withColumn("network", F.lit(network)).join(p, "network", "left")
+    row = params.where(F.col("network") == network).select("slots_per_epoch").first()
+    spe = None if row is None else row["slots_per_epoch"]
+    return records.withColumn("network", F.lit(network)).withColumn(
+        "slots_per_epoch", F.lit(spe).cast("int")
+    )
 
 
-def with_checks(records: DataFrame, blob_size: int = BLOB_SIZE) -> DataFrame:
+def with_checks(records: DataFrame, blob_size: int = BLOB_SIZE, keep_payload: bool = False) -> DataFrame:
     """Add error (first failing rule or NULL), warn_epoch, warn_hash and payload columns.
 
     ``records`` carry the parsed fields and slots_per_epoch.  Payload
     columns: data_len (decoded bytes), data_cid (raw CID of the decoded
-    payload, accepted records only) and size_bytes.
+    payload, accepted records only) and size_bytes; with ``keep_payload``
+    also ``payload``, the decoded bytes of accepted records.
     """
-    hex_text = strip_0x(F.col("data"))
-    even = F.length(hex_text) % 2 == 0
-    decoded = F.unhex(hex_text)
-    hex_ok = even & decoded.isNotNull()
-    data_len = F.when(hex_ok, F.octet_length(decoded)).cast("long")
+    # The decoded payload is its own column, so every rule and the hash read
+    # it once; Spark does not inline an expensive column used several times.
+    staged = (
+        records.withColumn("_hex", strip_0x(F.col("data")))
+        .withColumn("_decoded", F.unhex(F.col("_hex")))
+        .withColumn("_even", F.length(F.col("_hex")) % 2 == 0)
+        .drop("_hex")
+        .withColumn("_hex_ok", F.col("_even") & F.col("_decoded").isNotNull())
+        .withColumn("data_len", F.when(F.col("_hex_ok"), F.octet_length(F.col("_decoded"))).cast("long"))
+    )
     error = (
         F.when(F.col("malformed"), "malformed")
         .when(F.col("commitment") == "", "commitment_required")
         .when(F.col("versioned_hash") == "", "versioned_hash_required")
         .when(F.col("data") == "", "data_required")
-        .when(~hex_ok, "invalid_hex")
-        .when(data_len != blob_size, "wrong_size")
+        .when(~F.col("_hex_ok"), "invalid_hex")
+        .when(F.col("data_len") != blob_size, "wrong_size")
         .when((F.col("epoch") == 0) & (F.col("slot") == 0), "epoch_or_slot_required")
         .when(F.col("blob_index") < 0, "negative_index")
     )
     derived = derived_versioned_hash(F.col("commitment"))
-    return (
-        records.withColumn("error", error)
+    checked = (
+        staged.withColumn("error", error)
         .withColumn("warn_epoch", F.coalesce(F.col("epoch") != F.expr("slot div slots_per_epoch"), F.lit(False)))
         .withColumn("warn_hash", F.coalesce(F.col("versioned_hash") != derived, F.lit(True)))
-        .withColumn("data_len", data_len)
-        .withColumn("data_cid", F.when(F.col("error").isNull(), cidf.raw_cid(decoded)))
-        .withColumn("size_bytes", F.coalesce(data_len, F.lit(0)).cast("long"))
+        .withColumn("payload", F.when(F.col("error").isNull(), F.col("_decoded")))
+        .drop("_decoded", "_even", "_hex_ok")
+        .withColumn("data_cid_hex", cidf.raw_cid_hex(F.col("payload")))
+        .withColumn("data_cid", cidf.cid_text_from_hex(F.col("data_cid_hex")))
+        .withColumn("size_bytes", F.coalesce(F.col("data_len"), F.lit(0)).cast("long"))
     )
+    return checked if keep_payload else checked.drop("payload")
 
 
 def checked(pushes: DataFrame, params: DataFrame, network: str = "mainnet", blob_size: int = BLOB_SIZE) -> DataFrame:
@@ -144,7 +156,7 @@ def checked(pushes: DataFrame, params: DataFrame, network: str = "mainnet", blob
     then dropped on these narrow columns by push_id (a partial aggregation).
     """
     rows = for_network(pushes.select("push_id", "received_at", *parsed_fields(F.col("body"))), params, network)
-    narrow = with_checks(rows, blob_size).drop("data", "slots_per_epoch")
+    narrow = with_checks(rows, blob_size).drop("data", "slots_per_epoch", "data_cid_hex")
     narrow = nodes.with_metadata_node(narrow).drop("meta_hex", "meta_cid_hex", "meta_size")
     narrow = narrow.withColumn("meta_cid", F.when(F.col("error").isNull(), F.col("meta_cid")))
     return merge.one_per_key(narrow, ["push_id"], ["received_at"])

@@ -43,8 +43,7 @@ KEYS = ["network", "epoch"]
 def checked_with_blocks(batch: DataFrame, params: DataFrame, network: str) -> DataFrame:
     """Checked records with the payload bytes and metadata node bytes kept."""
     rows = P.for_network(batch.select("push_id", "received_at", *P.parsed_fields(F.col("body"))), params, network)
-    checked = P.with_checks(rows).drop("slots_per_epoch")
-    checked = checked.withColumn("payload", F.when(F.col("error").isNull(), F.unhex(P.strip_0x(F.col("data"))))).drop("data")
+    checked = P.with_checks(rows, keep_payload=True).drop("slots_per_epoch", "data_cid_hex", "data")
     return nodes.with_metadata_node(checked).withColumn("meta_cid", F.when(F.col("error").isNull(), F.col("meta_cid")))
 
 
