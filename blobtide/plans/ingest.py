@@ -60,6 +60,52 @@ def content_address(spark: SparkSession, base: str) -> DataFrame:
     return s.where("valid").select("network", "slot", "blob_index", "commitment", "data_cid", "size_bytes")
 
 
+def landed_epoch_roots(spark: SparkSession, base: str) -> DataFrame:
+    """Per fully fetched epoch: blob count, bytes and root CID, from landed responses.
+
+    Sidecars are parsed and hashed where they are read, enriched with their
+    transactions through the beacon and execution blocks, turned into
+    metadata nodes and rolled up into epoch nodes (empty epochs included).
+    Nothing is written; this is the read-only core of the backfill job.
+    """
+    t = Tables(spark, base)
+    ix = index_epochs(
+        t.sidecar_responses, t.chain_params, None,
+        landed.execution_payloads(t.beacon_blocks), landed.blob_tx_index(t.exec_blocks),
+    )
+    return ix.epochs.select(
+        "network", "epoch", F.col("blob_count").cast("int"), "size_bytes", "index_type", "cid"
+    )
+
+
+def payload_reuse(spark: SparkSession, base: str) -> DataFrame:
+    """How much content addressing saves on the landed sidecars of each network.
+
+    Over the sidecars of fully fetched epochs (as in ``content_address``):
+    sidecars, distinct payloads, total bytes, bytes stored once per payload,
+    bytes saved, and the most repeated payload with its count (lowest CID on
+    ties).  The per-payload count is aggregated map-side, so the hot all-zero
+    payload is reduced before the shuffle.
+    """
+    t = Tables(spark, base)
+    s = landed.sidecar_scan(t.sidecar_responses, t.chain_params, keep_payload=False).where("valid")
+    per_payload = s.groupBy("network", "data_cid").agg(
+        F.count("*").alias("n"), F.max("size_bytes").alias("size_bytes")
+    )
+    return per_payload.groupBy("network").agg(
+        F.sum("n").alias("sidecars"),
+        F.count("*").alias("distinct_payloads"),
+        F.sum(F.col("n") * F.col("size_bytes")).cast("long").alias("total_bytes"),
+        F.sum("size_bytes").cast("long").alias("stored_bytes"),
+        F.min(F.struct((-F.col("n")).alias("neg"), F.col("data_cid").alias("cid"))).alias("_top"),
+    ).select(
+        "network", "sidecars", "distinct_payloads", "total_bytes", "stored_bytes",
+        (F.col("total_bytes") - F.col("stored_bytes")).alias("saved_bytes"),
+        F.col("_top.cid").alias("hottest_cid"),
+        (-F.col("_top.neg")).cast("long").alias("hottest_count"),
+    )
+
+
 def execution_payload_scan(spark: SparkSession, base: str) -> DataFrame:
     return landed.execution_payloads(Tables(spark, base).beacon_blocks)
 

@@ -26,6 +26,12 @@ from blobtide.session import prepare, shared_dir
 
 EPOCH_BUCKET = 1024
 PARTITIONED = {"epoch_rows", "blob_rows"}
+# Tables a fresh store may lack; reading one gives an empty table.
+EMPTY_SCHEMAS = {
+    "dag_blocks": "cid string, codec string, size_bytes bigint, data binary",
+    "links": "parent string, position int, child string",
+    "pins": "cid string",
+}
 APPEND_ONLY = {"dag_blocks", "pins", "outbox", "quarantine", "links", "archives", "receipts", "live_outcomes", "finality"}
 
 
@@ -71,6 +77,8 @@ class Store:
             if _exists(own):
                 parts.append(self.spark.read.parquet(own))
             if not parts:
+                if name in EMPTY_SCHEMAS:
+                    return self.spark.createDataFrame([], EMPTY_SCHEMAS[name])
                 raise FileNotFoundError(name)
             df = parts[0]
             for p in parts[1:]:

@@ -35,9 +35,27 @@ def prepare(spark: SparkSession) -> SparkSession:
     for key, (defaults, value) in SPLIT_DEFAULTS.items():
         if spark.conf.get(key) in defaults:
             spark.conf.set(key, value)
+    ensure_checkpoint_dir(spark)
     return spark
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> None:
+    """Make ``checkpoint()`` usable: apply ``spark.checkpoint.dir`` if set.
+
+    A local session without the setting gets a fresh folder of its own; a
+    cluster session without it is left alone, and a job that cuts lineage
+    then fails with Spark's own message asking for the setting.
+    """
+    sc = spark.sparkContext
+    if sc.getCheckpointDir():
+        return
+    configured = spark.conf.get(CHECKPOINT_CONF, None)
+    if configured:
+        sc.setCheckpointDir(configured)
+    elif sc.master.startswith("local"):
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="blobtide-"))
+
+
 def load_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     """Read one Parquet table ``<base>/<name>.parquet``."""
     prepare(spark)

@@ -25,11 +25,6 @@ PUSH_BODY = (
     "block_number:bigint,block_hash:string,slot:bigint,epoch:bigint,index:int,finalize:boolean>"
 )
 
-FIELDS = [
-    "commitment", "versioned_hash", "data", "tx_hash", "block_number", "block_hash",
-    "slot", "epoch", "blob_index", "finalize",
-]
-
 # Validation rules in the order they are tested; the first failing one is
 # the record's error.
 RULES = [

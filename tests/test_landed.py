@@ -79,3 +79,38 @@ def test_sidecar_scan_and_fetch_status(spark, folder):
     got_rows = ingest.sidecar_scan(spark, base).collect()
     assert len(got_rows) == len({(r[0], r[2], r[3], r[4]) for r in got_rows})
     assert {tuple(r) for r in got_rows} == want_rows
+
+
+def test_payload_reuse_counts(spark):
+    from collections import Counter
+
+    base = os.path.join(data_root(), "sf0.01")
+    rows = ingest.content_address(spark, base).collect()
+    got = {r["network"]: r for r in ingest.payload_reuse(spark, base).collect()}
+    for net in {r["network"] for r in rows}:
+        mine = [r for r in rows if r["network"] == net]
+        counts = Counter(r["data_cid"] for r in mine)
+        size = {r["data_cid"]: r["size_bytes"] for r in mine}
+        top = min(counts.items(), key=lambda kv: (-kv[1], kv[0]))
+        g = got[net]
+        assert (g["sidecars"], g["distinct_payloads"]) == (len(mine), len(counts))
+        assert g["total_bytes"] == sum(r["size_bytes"] for r in mine)
+        assert g["stored_bytes"] == sum(size.values())
+        assert g["saved_bytes"] == g["total_bytes"] - g["stored_bytes"]
+        assert (g["hottest_cid"], g["hottest_count"]) == top
+
+
+def test_landed_epoch_roots_agree_with_backfill(spark):
+    from blobtide.plans.store import open_store
+    from blobtide.session import Tables
+
+    base = os.path.join(data_root(), "sf0.001")
+    t = Tables(spark, base)
+    store = open_store(spark, base, "test-roots")
+    empty = spark.createDataFrame([], t.epoch_rows.schema)
+    store.replace("epoch_rows", empty)
+    store.replace("blob_rows", spark.createDataFrame([], t.blob_rows.schema))
+    result = ingest.index_landed_epochs_into(store, t.sidecar_responses, t.beacon_blocks, t.exec_blocks, t.chain_params)
+    indexed = {(r["network"], r["epoch"]): r["cid"] for r in result.where("outcome = 'indexed'").collect()}
+    roots = {(r["network"], r["epoch"]): r["cid"] for r in ingest.landed_epoch_roots(spark, base).collect()}
+    assert roots == indexed
