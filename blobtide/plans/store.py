@@ -91,6 +91,18 @@ class Store:
             return self.spark.read.parquet(seed)
         raise FileNotFoundError(name)
 
+    def read_bucketed(self, name: str) -> DataFrame:
+        """A partitioned table with its ``epoch_bucket`` partition column.
+
+        Joining this on (network, epoch_bucket) with a small key set lets
+        Spark prune partitions at run time, so an upsert reads only the
+        partitions it touches.
+        """
+        own = self._path(name)
+        if _exists(own):
+            return self.spark.read.parquet(own)
+        return self.read(name).withColumn("epoch_bucket", epoch_bucket("epoch"))
+
     # ------------------------------------------------------------------ writes
     def append(self, name: str, df: DataFrame) -> None:
         df.write.mode("append").parquet(self._path(name))
