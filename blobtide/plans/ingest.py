@@ -35,15 +35,23 @@ EPOCH_COLUMNS = [
 # Query functions over landed responses
 
 
-def sidecar_scan(spark: SparkSession, base: str) -> DataFrame:
+def sidecar_scan(
+    spark: SparkSession, base: str, network: str | None = None, lo: int | None = None, hi: int | None = None
+) -> DataFrame:
+    """One row per sidecar of every fully fetched requested epoch (default: epochs with responses)."""
     t = Tables(spark, base)
-    s = landed.sidecar_scan(t.sidecar_responses, t.chain_params)
+    requested = landed.requested_epochs(t.sidecar_responses, t.chain_params, network, lo, hi)
+    s = landed.sidecar_scan(t.sidecar_responses, t.chain_params, requested)
     return s.select("network", "epoch", "slot", "blob_index", "commitment", "block_root", "blob_hex")
 
 
-def epoch_fetch_status(spark: SparkSession, base: str) -> DataFrame:
+def epoch_fetch_status(
+    spark: SparkSession, base: str, network: str | None = None, lo: int | None = None, hi: int | None = None
+) -> DataFrame:
+    """Per requested epoch: ok, missing_slot, error or bad_payload (default: epochs with responses)."""
     t = Tables(spark, base)
-    return landed.epoch_fetch_status(t.sidecar_responses, t.chain_params)
+    requested = landed.requested_epochs(t.sidecar_responses, t.chain_params, network, lo, hi)
+    return landed.epoch_fetch_status(t.sidecar_responses, t.chain_params, requested)
 
 
 def sidecar_normalize(spark: SparkSession, base: str) -> DataFrame:
@@ -491,12 +499,24 @@ def index_landed_epochs_into(
     return plan.result
 
 
-def index_landed_epochs(spark: SparkSession, base: str) -> DataFrame:
-    """Backfill every epoch with landed sidecar rows into a fresh store seeded from ``base``."""
+def index_landed_epochs(
+    spark: SparkSession,
+    base: str,
+    network: str | None = None,
+    lo: int | None = None,
+    hi: int | None = None,
+) -> DataFrame:
+    """Backfill landed epochs into a fresh store seeded from ``base``.
+
+    With a network and an inclusive range, every epoch of it is requested
+    (epochs without responses fail); by default every epoch with sidecar
+    rows is.
+    """
     t = Tables(spark, base)
     store = open_store(spark, base, "backfill")
+    requested = landed.requested_epochs(t.sidecar_responses, t.chain_params, network, lo, hi)
     return index_landed_epochs_into(
-        store, t.sidecar_responses, t.beacon_blocks, t.exec_blocks, t.chain_params
+        store, t.sidecar_responses, t.beacon_blocks, t.exec_blocks, t.chain_params, requested
     )
 
 

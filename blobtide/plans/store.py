@@ -19,6 +19,7 @@ from __future__ import annotations
 import os
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -85,12 +86,23 @@ class Store:
                 df = df.unionByName(p, allowMissingColumns=True)
             return df
         if _exists(own):
-            df = self.spark.read.parquet(own)
+            df = self._read_own(name)
             return df.drop("epoch_bucket") if name in PARTITIONED else df
         if seed is not None:
             return self.spark.read.parquet(seed)
         raise FileNotFoundError(name)
 
+    def _read_own(self, name: str) -> DataFrame:
+        """The store's own copy of a table; an emptied table keeps the seed's columns."""
+        try:
+            return self.spark.read.parquet(self._path(name))
+        except AnalysisException:
+            seed = self._seed_path(name)
+            if seed is None:
+                raise
+            schema = self.spark.read.parquet(seed).schema
+            return self.spark.createDataFrame([], schema)
+
     def read_bucketed(self, name: str) -> DataFrame:
         """A partitioned table with its ``epoch_bucket`` partition column.
 
@@ -100,7 +112,9 @@ class Store:
         """
         own = self._path(name)
         if _exists(own):
-            return self.spark.read.parquet(own)
+            df = self._read_own(name)
+            if "epoch_bucket" in df.columns:
+                return df
         return self.read(name).withColumn("epoch_bucket", epoch_bucket("epoch"))
 
     # ------------------------------------------------------------------ writes
@@ -108,10 +122,19 @@ class Store:
         df.write.mode("append").parquet(self._path(name))
 
     def replace(self, name: str, df: DataFrame) -> None:
-        """Rewrite a small table whole, through a staged copy."""
+        """Rewrite a table whole, through a staged copy.
+
+        Catalog tables keep their (network, epoch bucket) partitioning.
+        """
         stage = self._staging(name)
         df.write.parquet(stage)
-        self.spark.read.schema(df.schema).parquet(stage).write.mode("overwrite").parquet(self._path(name))
+        staged = self.spark.read.schema(df.schema).parquet(stage)
+        if name in PARTITIONED:
+            staged.withColumn("epoch_bucket", epoch_bucket("epoch")).write.mode("overwrite").partitionBy(
+                "network", "epoch_bucket"
+            ).parquet(self._path(name))
+        else:
+            staged.write.mode("overwrite").parquet(self._path(name))
 
     def _materialize(self, name: str) -> None:
         """Give a partitioned table its own copy before the first rewrite."""

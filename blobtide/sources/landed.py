@@ -252,19 +252,25 @@ def sidecar_scan(responses: DataFrame, params: DataFrame, requested: DataFrame |
 
 
 def execution_payloads(beacon_blocks: DataFrame) -> DataFrame:
-    """Execution block hash and number per (network, block_root), latest 200 reply."""
-    latest = (
-        beacon_blocks.where(F.col("status") == 200)
-        .groupBy("network", "block_root")
-        .agg(F.max(F.struct("fetched_at", "request_id", "body")).alias("w"))
+    """Execution block hash and number per (network, block_root), latest 200 reply.
+
+    Bodies are parsed where they are read; only the two extracted fields
+    travel through the aggregation that picks the latest reply.
+    """
+    p = F.from_json(F.col("body"), BEACON_BODY)["data"]["message"]["body"]["execution_payload"]
+    parsed = beacon_blocks.where(F.col("status") == 200).select(
+        "network", "block_root", "fetched_at", "request_id",
+        p["block_hash"].alias("block_hash"), p["block_number"].alias("number_text"),
+    )
+    latest = parsed.groupBy("network", "block_root").agg(
+        F.max(F.struct("fetched_at", "request_id", "block_hash", "number_text")).alias("w")
     )
-    p = F.from_json(F.col("w.body"), BEACON_BODY)["data"]["message"]["body"]["execution_payload"]
-    block_hash = p["block_hash"]
+    block_hash = F.col("w.block_hash")
     has_payload = F.coalesce(block_hash != "", F.lit(False))
     return latest.select(
         "network", "block_root",
         block_hash.alias("block_hash"),
-        F.when(has_payload, p["block_number"].try_cast("long")).alias("block_number"),
+        F.when(has_payload, F.col("w.number_text").try_cast("long")).alias("block_number"),
         has_payload.alias("has_payload"),
     )
 
