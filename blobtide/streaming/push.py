@@ -88,7 +88,10 @@ def epoch_versions(store_rows: DataFrame, accepted: DataFrame, flags: DataFrame)
 
 def process_batch(store: Store, params: DataFrame, network: str, batch: DataFrame, threshold: int = nodes.DEFAULT_THRESHOLD) -> None:
     """Index one micro-batch of pushed records into the store."""
-    full = checked_with_blocks(batch, params, network)
+    # Bodies are parsed, validated and hashed once per batch; the checked rows
+    # (payload bytes included, hex text dropped) feed both the narrow record
+    # path and the block writes.
+    full = checked_with_blocks(batch, params, network).checkpoint()
     records = new_records(store, full.drop("payload", "meta_hex", "meta_cid_hex")).checkpoint()
     store.append("quarantine", records.where(F.col("error").isNotNull()).select("push_id", "received_at", "error"))
     accepted = records.where(F.col("error").isNull())
