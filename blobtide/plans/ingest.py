@@ -228,8 +228,11 @@ def index_epochs(
             .withColumn("block_hash", F.col("block_root"))
             .withColumn("enriched", F.lit(False))
         )
-    blobs = nodes.with_metadata_node(enriched)
+    # The built blobs and nodes are narrow (no payload) and feed the
+    # outcomes, the blocks and the catalog rows, so each is built once.
+    blobs = nodes.with_metadata_node(enriched).checkpoint()
     built, shards = nodes.epoch_nodes_from_occurrences(blobs, params, threshold)
+    built, shards = built.checkpoint(), shards.checkpoint()
     empties = nodes.empty_epoch_nodes(
         status.where((F.col("status") == "ok") & (F.col("blob_count") == 0)).select(*KEYS), params
     )
