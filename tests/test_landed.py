@@ -114,3 +114,39 @@ def test_landed_epoch_roots_agree_with_backfill(spark):
     indexed = {(r["network"], r["epoch"]): r["cid"] for r in result.where("outcome = 'indexed'").collect()}
     roots = {(r["network"], r["epoch"]): r["cid"] for r in ingest.landed_epoch_roots(spark, base).collect()}
     assert roots == indexed
+
+
+def test_normalize_and_content_address_match_hashlib(spark):
+    import base64
+    import hashlib
+
+    def decode(text):
+        h = text[2:] if text.startswith("0x") else text
+        if len(h) % 2:
+            h = "0" + h
+        try:
+            return bytes.fromhex(h)
+        except ValueError:
+            return None
+
+    def cid(data):
+        raw = bytes.fromhex("01551220") + hashlib.sha256(data).digest()
+        return "b" + base64.b32encode(raw).decode().lower().rstrip("=")
+
+    base = os.path.join(data_root(), "sf0.01")
+    scanned = {(r["network"], r["slot"], r["blob_index"], r["commitment"]): r for r in ingest.sidecar_scan(spark, base).collect()}
+    normalized = {(r["network"], r["slot"], r["blob_index"], r["commitment"]): r for r in ingest.sidecar_normalize(spark, base).collect()}
+    addressed = {(r["network"], r["slot"], r["blob_index"], r["commitment"]): r for r in ingest.content_address(spark, base).collect()}
+    assert normalized.keys() == scanned.keys()
+    for key, s in scanned.items():
+        data, c = decode(s["blob_hex"]), decode(s["commitment"])
+        n = normalized[key]
+        assert (bytes(n["data"]) if n["data"] is not None else None) == data
+        vh = None if c is None else "0x01" + hashlib.sha256(c).hexdigest()[2:]
+        assert n["versioned_hash"] == vh
+        assert n["valid"] == (data is not None and c is not None)
+        if n["valid"]:
+            assert addressed[key]["data_cid"] == cid(data)
+            assert addressed[key]["size_bytes"] == len(data)
+        else:
+            assert key not in addressed
