@@ -77,3 +77,14 @@ def test_health_offenders_match_audits(spark):
     statuses = [r["status"] for c, r in health.items() if c != "overall" and r["status"] != "SKIP"]
     worst = "FAIL" if "FAIL" in statuses else "WARN" if "WARN" in statuses else "PASS"
     assert health["overall"]["status"] == worst
+
+
+def test_offender_samples_agree_with_health(spark):
+    base = os.path.join(data_root(), "sf0.01")
+    health = {r["check"]: r for r in reports.health_check(spark, base).collect() if r["check"] != "overall"}
+    samples = {r["check"]: r for r in reports.offender_samples(spark, base).collect()}
+    assert set(samples) == {c for c, r in health.items() if r["offender_epochs"] > 0}
+    for check, r in samples.items():
+        assert list(r["samples"]) == list(health[check]["samples"])
+        assert r["more"] == health[check]["more"]
+        assert list(r["samples"]) == sorted(r["samples"]) and len(r["samples"]) <= 10
