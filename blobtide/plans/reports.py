@@ -315,3 +315,13 @@ SELECT b.network, b.epoch, b.slot, b.blob_index, b.commitment, b.versioned_hash,
        b.block_hash, b.data_cid, b.meta_cid, b.size_bytes, v.epoch_valid
 FROM blob_rows b JOIN v ON v.network = b.network AND v.epoch = b.epoch
 """
+
+BLOB_INDEX_ANOMALIES_BY_EPOCH_SQL = """
+SELECT * FROM (
+  SELECT network, epoch, CAST(NULL AS BIGINT) AS slot, count(*) AS row_count,
+         count(DISTINCT blob_index) AS distinct_indexes, max(blob_index) AS max_index,
+         CASE WHEN count(*) <> count(DISTINCT blob_index) THEN 'duplicate'
+              WHEN max(blob_index) + 1 <> count(DISTINCT blob_index) THEN 'gap' END AS kind
+  FROM blob_rows GROUP BY network, epoch
+) WHERE kind IS NOT NULL
+"""

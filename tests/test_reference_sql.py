@@ -51,3 +51,13 @@ def test_query_matches_reference_sql(spark, name, folder):
     got, cols = spark_rows(query(spark, base))
     want = duck_rows(duck(base), sql, cols)
     assert got == want
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_index_anomalies_by_epoch(spark, folder):
+    from tests.conftest import data_root
+
+    base = os.path.join(data_root(), folder)
+    got, cols = spark_rows(reports.blob_index_anomalies(spark, base, scope="epoch"))
+    want = duck_rows(duck(base), reports.BLOB_INDEX_ANOMALIES_BY_EPOCH_SQL, cols)
+    assert got == want
