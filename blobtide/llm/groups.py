@@ -49,6 +49,11 @@ def lowest_reachable(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         label = new
 
 
+def broadcast_small(rows: DataFrame, n: int, most: int = 100_000) -> DataFrame:
+    """Mark a side of ``n`` narrow rows for broadcast if they are few; else the join shuffles."""
+    return F.broadcast(rows) if n <= most else rows
+
+
 def components(edges: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
     """Connected components of an edge table: (node, root), with one root for all nodes of a component.
 

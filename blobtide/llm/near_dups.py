@@ -25,10 +25,10 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from blobtide.llm.groups import components, lowest_reachable, whole_groups
+from blobtide.llm.groups import broadcast_small, components, lowest_reachable, whole_groups
 from blobtide.llm.words import find_words, mix, shingle_sets, text_slices
 from blobtide.session import ensure_checkpoint_dir
 
@@ -275,18 +275,12 @@ def near_duplicates(
     lowest = (
         sets.select(F.col("set_key").alias("node"), "one.id")
         .join(roots, "node")
-        .withColumn("low", F.min("id").over(_by("root")))
+        .withColumn("low", F.min("id").over(Window.partitionBy("root")))
         .select(F.col("node").alias("set_key"), "low")
     )
     return _result(signed, sets, lowest)
 
 
-def _by(column: str):
-    from pyspark.sql import Window
-
-    return Window.partitionBy(column)
-
-
 def _result(signed: DataFrame, sets: DataFrame, lowest: DataFrame) -> DataFrame:
     known = (
         sets.select("set_key", "one.id")
@@ -300,6 +294,22 @@ def _result(signed: DataFrame, sets: DataFrame, lowest: DataFrame) -> DataFrame:
     )
 
 
+def without_near_duplicates(docs: DataFrame) -> DataFrame:
+    """One document (doc_id, text, ...) of each component, that with the lowest id, with its own columns.
+
+    Of rows that are equal in id and text one stays.  All rows without words
+    stay, since they link with nothing.
+    """
+    key = F.struct("doc_id", F.xxhash64("text").alias("text_key"))
+    groups = near_duplicates(docs.select(key.alias("key"), "text"), "key").checkpoint()
+    repeated = groups.where("kept and n_shingles > 0").groupBy("id").count().where("count > 1").select("id")
+    gone = groups.where("not kept").select("id").union(repeated).distinct().checkpoint()
+    n_gone, same = gone.count(), F.col("id") == key
+    stay = docs.join(broadcast_small(gone, n_gone), same, "left_anti")
+    again = docs.join(broadcast_small(repeated, n_gone), same, "left_semi").dropDuplicates(["doc_id", "text"])
+    return stay.union(again)
+
+
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate component of each row of ``documents``."""
     docs = spark.read.parquet(f"{folder}/documents.parquet")
