@@ -3,9 +3,9 @@
 The model is a small causal self-attention network over subword ids, written
 in numpy.  It predicts the class of the next subword from the ones before it
 in a window; frequent subwords are classes of their own, and the rest share
-classes in which they are told apart by their corpus counts.  Training runs on
-all partitions of the training texts at once, each from the same parameters,
-and the results are averaged.  For scoring, windows overlap, and every token
+classes in which they are told apart by their corpus counts.  Training takes a
+piece of 300 characters from every 4,000 of every training text.  It runs on all
+partitions at once, each from the same parameters, and the results are averaged.  For scoring, windows overlap, and every token
 is predicted once, with at least ``WINDOW - STRIDE`` tokens of context where
 the text has them.
 
@@ -18,63 +18,77 @@ over that share, travel to the tasks; the others are joined.
 
 from __future__ import annotations
 
+import base64
 import os
 from collections.abc import Iterable, Iterator
+from functools import cache
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from blobtide.llm.words import Slice, Words, find_words, text_slices
 from blobtide.session import ensure_checkpoint_dir
 
 WINDOW = 32
-STRIDE = 24
-WIDTH = 16
-CLASSES = 128
+STRIDE = 26
+WIDTH = 8
+CLASSES = 64
 HASHED = 2048
-HEAD_SHARE = 1e-6
-TOKENIZER_FILE = "byte_bpe_50k.json"
-CACHED_WORDS = 400_000
+HEAD_SHARE = 5e-7
+PIECE_EVERY = 4000
+PIECE = 300
+TOKENIZER_FILE = "byte_bpe_50k.tiktoken"
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 END_CODE = 0
 
 
 class Subwords:
-    """Subword ids of words, remembered from slice to slice in a table that is emptied when full."""
+    """Subword ids of lower-case words, each after a space; the id after the last is the end mark."""
 
     def __init__(self, path: str):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
-        self.size = self.tokenizer.get_vocab_size()
-        self.end = self.size - 1
-        self.known: dict[int, list[int]] = {}
+        with open(path, "rb") as file:
+            ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
+        self.encoding = tiktoken.Encoding("words", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+        self.end = max(ranks.values()) + 1
+        self.size = self.end + 1
+        self.begins = np.zeros(self.size, dtype=bool)
+        self.begins[[rank for token, rank in ranks.items() if token[:1] == b" "]] = True
+
+    def of(self, first: np.ndarray, part: Slice, words: Words) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of some words one after the other, and how many each has."""
+        if not len(first):
+            return np.zeros(0, np.int64), np.zeros(0, np.int64)
+        raw = part.raw.tobytes()
+        spans = zip(words.start[first].tolist(), words.end[first].tolist(), strict=True)
+        texts = [(b" " + raw[a:b]).decode("utf-8", "replace").lower() for a, b in spans]
+        ids = np.array(self.encoding.encode_ordinary("".join(texts)), dtype=np.int64)
+        # A space stands before each word and nowhere else.
+        at = np.flatnonzero(self.begins[ids])
+        if len(at) == len(first):
+            return ids, np.diff(np.append(at, len(ids)))
+        lists = [self.encoding.encode_ordinary(text) for text in texts]
+        return np.array(list(chain.from_iterable(lists)), dtype=np.int64), np.array(list(map(len, lists)))
 
     def ids(self, part: Slice, words: Words) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all words of a slice, lower case and each after a space, and how many each word has."""
-        codes, first, token = np.unique(words.code, return_index=True, return_inverse=True)
-        keys = codes.tolist()
-        if len(self.known) > CACHED_WORDS:
-            self.known.clear()
-        new = [i for i, key in enumerate(keys) if key not in self.known]
-        if new:
-            raw = part.raw.tobytes()
-            start, end = words.start[first].tolist(), words.end[first].tolist()
-            texts = [" " + raw[start[i] : end[i]].lower().decode("utf-8", "replace") for i in new]
-            for i, found in zip(new, self.tokenizer.encode_batch_fast(texts, add_special_tokens=False), strict=True):
-                self.known[keys[i]] = found.ids
-        lists = [self.known[key] for key in keys]
-        length = np.fromiter(map(len, lists), np.int64, len(lists))
-        flat = np.fromiter(chain.from_iterable(lists), np.int32, int(length.sum()))
+        """The ids of all words of a slice in turn, and how many each word has."""
+        _, first, token = np.unique(words.code, return_index=True, return_inverse=True)
+        flat, length = self.of(first, part, words)
         at = np.cumsum(length) - length
         count = length[token]
         step = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
         return flat[np.repeat(at[token], count) + step], count
 
 
+@cache
+def subwords_of(path: str) -> Subwords:
+    """One tokenizer for all tasks of a Python process."""
+    return Subwords(path)
+
+
 def sequences(subwords: Subwords, part: Slice, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """For each text its ids between two end marks, one text after the other, where each begins, and ids by word."""
     ids, count = subwords.ids(part, words)
@@ -140,10 +154,16 @@ class Attention:
             self.p[k] = values[at : at + size].reshape(shape).astype(np.float32)
             at += size
 
-    def tables(self) -> list[np.ndarray]:
-        """The vector of every subword, and its query, key and value."""
+    def table(self) -> np.ndarray:
+        """For every subword its query, key, value and own vector side by side.
+
+        Queries are shortened where their products with keys could leave the
+        range of the exponential function.
+        """
         x = self.p["own"][self.kind] + self.p["hashed"][self.hash]
-        return [x, x @ self.p["query"] / np.float32(np.sqrt(WIDTH)), x @ self.p["key"], x @ self.p["value"]]
+        q, k = x @ self.p["query"] / np.float32(np.sqrt(WIDTH)), x @ self.p["key"]
+        most = np.linalg.norm(q, axis=1, keepdims=True) * np.linalg.norm(k, axis=1).max()
+        return np.concatenate([q * np.minimum(1, 50 / np.maximum(most, 1e-6)), k, x @ self.p["value"], x], axis=1)
 
     def mixed(self, q: np.ndarray, k: np.ndarray, v: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         share = q @ k.transpose(0, 2, 1)
@@ -152,20 +172,24 @@ class Attention:
         share /= share.sum(axis=2, keepdims=True)
         return share, share @ v
 
-    def log_chances(self, tables: list[np.ndarray], ids: np.ndarray, place: np.ndarray, scored: np.ndarray) -> np.ndarray:
+    def log_chances(self, table: np.ndarray, ids: np.ndarray, place: np.ndarray, scored: np.ndarray) -> np.ndarray:
         """Natural log probability of the token after each scored position."""
-        out = []
-        for i in range(0, len(place), 1024):
-            own = ids[place[i : i + 1024]]
-            x, q, k, v = (t[own] for t in tables)
-            some = scored[i : i + 1024]
-            state = (x + self.mixed(q, k, v)[1])[some]
-            logit = state @ self.p["out"] + self.p["level"]
-            logit -= logit.max(axis=1, keepdims=True)
-            target = ids[place[i : i + 1024][some] + 1]
-            right = logit[np.arange(len(target)), self.kind[target]]
-            out.append(right - np.log(np.exp(logit, out=logit).sum(axis=1)) + self.within[target])
-        return np.concatenate(out) if out else np.zeros(0, np.float32)
+        out, ones = [np.zeros(0, np.float32)], np.ones((max(WINDOW, CLASSES), 1), np.float32)
+        bias = np.minimum(self.p["back"], 30)[self.gap] + self.later
+        for i in range(0, len(place), 128):
+            where, some = place[i : i + 128], scored[i : i + 128]
+            own = table[ids[where]]
+            q, k, v, x = (own[:, :, j * WIDTH : (j + 1) * WIDTH] for j in range(4))
+            share = q @ k.transpose(0, 2, 1)
+            share += bias
+            np.exp(share, out=share)
+            logit = (x + (share @ v) / (share @ ones[:WINDOW]))[some] @ self.p["out"]
+            logit += self.p["level"]
+            np.minimum(logit, 60, out=logit)
+            target = ids[where[some] + 1]
+            right = logit[np.arange(len(target)), self.kind[target]] + self.within[target]
+            out.append(right - np.log(np.exp(logit, out=logit) @ ones[:CLASSES, 0]))
+        return np.concatenate(out)
 
     def gradients(self, own: np.ndarray, target: np.ndarray, scored: np.ndarray) -> dict[str, np.ndarray]:
         """Gradients of the mean loss of one batch of windows of ids."""
@@ -218,7 +242,7 @@ def _counted(path: str):
     """Partial counts of words (subword false) and of subwords, merged within a task."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        subwords = Subwords(path)
+        subwords = subwords_of(path)
         pieces = np.zeros(subwords.size, dtype=np.int64)
         codes, counts = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
 
@@ -234,10 +258,10 @@ def _counted(path: str):
         for batch in batches:
             for part in text_slices(batch["text"]):
                 words = find_words(part, lower=True)
-                ids, _, _ = sequences(subwords, part, words)
-                pieces += np.bincount(ids, minlength=subwords.size)
-                pieces[subwords.end] -= part.rows
-                found, n = np.unique(words.code, return_counts=True)
+                found, first, n = np.unique(words.code, return_index=True, return_counts=True)
+                ids, length = subwords.of(first, part, words)
+                pieces += np.bincount(ids, np.repeat(n, length), subwords.size).astype(np.int64)
+                pieces[subwords.end] += part.rows
                 codes.append(np.append(found, np.uint64(END_CODE)))
                 counts.append(np.append(n, part.rows))
                 held += len(found)
@@ -254,19 +278,19 @@ def _counted(path: str):
     return run
 
 
-def _trained(path: str, model: Attention, every: int, batch: int):
-    """Train on each ``every``-th window of a partition; yields every parameter's value, weighted by the windows seen."""
+def _trained(path: str, model: Attention, batch: int):
+    """Train on a partition; yields every parameter's value, weighted by the windows seen."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        subwords = Subwords(path)
+        subwords = subwords_of(path)
         adam = Adam(model.p, 0.01)
-        seen, turn = 0, 0
+        seen = 0
         for texts in batches:
             for part in text_slices(texts["text"]):
                 ids, at, _ = sequences(subwords, part, find_words(part, lower=True))
                 _, place, scored = windows(at)
-                place, scored = place[turn::every], scored[turn::every]
-                turn = (turn + 1) % every
+                # Pieces end anywhere, so their ends teach nothing.
+                scored &= ids[place + 1] != subwords.end
                 for i in range(0, len(place), batch):
                     some = place[i : i + batch]
                     adam.step(model.gradients(ids[some], ids[some + 1], scored[i : i + batch]))
@@ -281,11 +305,14 @@ def _trained(path: str, model: Attention, every: int, batch: int):
     return run
 
 
-def train_model(texts: DataFrame, counts: np.ndarray, path: str, every: int = 16, rounds: int = 2, batch: int = 64) -> Attention:
+def train_model(texts: DataFrame, counts: np.ndarray, path: str, rounds: int = 2, batch: int = 64) -> Attention:
     """Train on all texts: ``rounds`` times, average what the partitions have learned from the common start."""
     model = Attention(counts)
+    places = f"sequence(0, cast(length(text) / {PIECE_EVERY} as int))"
+    pieces = f"transform({places}, i -> substring(text, i * {PIECE_EVERY} + 1, {PIECE}))"
+    texts = texts.where("text is not null").select(F.explode(F.expr(pieces)).alias("text"))
     for _ in range(rounds):
-        learned = texts.mapInArrow(_trained(path, model, every, batch), "at int, value double, weight long")
+        learned = texts.mapInArrow(_trained(path, model, batch), "at int, value double, weight long")
         mean = learned.groupBy("at").agg((F.sum("value") / F.sum("weight")).alias("value")).toPandas()
         if len(mean):
             model.load(mean.sort_values("at")["value"].to_numpy())
@@ -305,15 +332,15 @@ def _scored(path: str, model: Attention, head: np.ndarray, share: np.ndarray, sm
     """``head``: codes of frequent words, with the natural logs of their share and of their smoothed share."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        subwords = Subwords(path)
-        tables = model.tables()
+        subwords = subwords_of(path)
+        table = model.table()
         half = np.log(0.5)
         for batch in batches:
             for part in text_slices(batch["text"]):
                 words = find_words(part, lower=True)
                 ids, at, count = sequences(subwords, part, words)
                 _, place, scored = windows(at)
-                chances = model.log_chances(tables, ids, place, scored)
+                chances = model.log_chances(table, ids, place, scored)
                 own, ended = word_chances(chances, place, scored, count, words, at)
                 found = np.minimum(np.searchsorted(head, words.code), len(head) - 1)
                 often = head[found] == words.code
@@ -362,7 +389,7 @@ def score_texts(docs: DataFrame, training: DataFrame, tokenizer_dir: str | None
         F.coalesce(F.sum("n"), F.lit(0)), F.count("*"), F.coalesce(F.sum(F.expr(f"if(code = {END_CODE}, n, 0)")), F.lit(0))
     ).first()
     pieces = counts.where("subword").toPandas()
-    by_id = np.zeros(Subwords(path).size, dtype=np.int64)
+    by_id = np.zeros(subwords_of(path).size, dtype=np.int64)
     by_id[pieces["code"].to_numpy(dtype=np.int64)] = pieces["n"]
     model = train_model(training.select("text"), by_id, path)
 

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 19
 
 _RANDOM = np.random.default_rng(20240501)
 _BYTE_CODES = _RANDOM.integers(0, 2**64, 256, dtype=np.uint64)
