@@ -229,7 +229,9 @@ def near_duplicates(
         f"id {id_type}, text_key long, set_key long, n_shingles long, signature array<int>",
     ).checkpoint()
     filled = signed.where("set_key is not null")
-    sets = filled.groupBy("set_key").agg(F.min(F.struct("id", "text_key", "n_shingles", "signature")).alias("one"))
+    sets = filled.groupBy("set_key").agg(
+        F.min(F.struct("id", "text_key", "n_shingles", "signature")).alias("one"), F.min("id").alias("lowest")
+    )
     posts = sets.select(
         "set_key", F.explode(F.expr("transform(one.signature, (v, i) -> shiftleft(bigint(i), 32) + v)")).alias("post")
     )
@@ -273,9 +275,9 @@ def near_duplicates(
     )
     roots = components(linked, "leader", "set_key")
     lowest = (
-        sets.select(F.col("set_key").alias("node"), "one.id")
+        sets.select(F.col("set_key").alias("node"), "lowest")
         .join(roots, "node")
-        .withColumn("low", F.min("id").over(Window.partitionBy("root")))
+        .withColumn("low", F.min("lowest").over(Window.partitionBy("root")))
         .select(F.col("node").alias("set_key"), "low")
     )
     return _result(signed, sets, lowest)
@@ -283,9 +285,9 @@ def near_duplicates(
 
 def _result(signed: DataFrame, sets: DataFrame, lowest: DataFrame) -> DataFrame:
     known = (
-        sets.select("set_key", "one.id")
+        sets.select("set_key", "lowest")
         .join(lowest, "set_key", "left")
-        .select("set_key", F.coalesce("low", "id").alias("component_id"))
+        .select("set_key", F.coalesce("low", "lowest").alias("component_id"))
     )
     return (
         signed.join(known, "set_key", "left")
