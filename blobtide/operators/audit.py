@@ -7,7 +7,7 @@ payload is reduced map-side and joins carry one row per epoch.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from blobtide.functions import cid as cidf
@@ -200,12 +200,16 @@ def _expand_gaps(gaps: DataFrame, n: int) -> tuple[DataFrame, DataFrame]:
     """Lowest-epoch candidates and exact count of the missing epochs.
 
     A gap can be arbitrarily long, so only its first n epochs are expanded
-    (enough for the n lowest samples); the count is the sum of gap lengths,
-    exact because networks do not share epoch numbers.
+    (enough for the n lowest samples).  Networks may miss the same epochs: of
+    the gaps in order, each counts for what lies beyond all earlier ones.
+    Only the gaps themselves, not their epochs, meet in one task.
     """
     cand = gaps.select(
         F.explode(F.sequence("gap_start", F.least("gap_end", F.col("gap_start") + (n - 1)))).alias("epoch")
-    )
+    ).distinct()
+    earlier = Window.orderBy("gap_start", "gap_end").rowsBetween(Window.unboundedPreceding, -1)
+    reached = F.greatest(F.col("gap_start") - 1, F.max("gap_end").over(earlier))
+    gaps = gaps.select(F.greatest(F.col("gap_end") - reached, F.lit(0)).alias("missing"))
     total = gaps.agg(F.coalesce(F.sum("missing"), F.lit(0)).cast("long").alias("offenders"))
     return cand, total
 

@@ -10,6 +10,8 @@ of the block store that need no bytes select only ``cid`` (and
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,7 +23,6 @@ from blobtide.session import Tables
 
 PIN_BODY = "struct<Keys:map<string,struct<Type:string>>>"
 BASE32_CID = r"^(b[a-z2-7]{58}|B[A-Z2-7]{58})\z"
-MAX_DEPTH = 8
 
 
 # --------------------------------------------------------------------------
@@ -97,7 +98,7 @@ def block_edges(blocks: DataFrame) -> DataFrame:
     )
 
 
-def closure(roots: DataFrame, blocks: DataFrame, max_depth: int = MAX_DEPTH) -> DataFrame:
+def closure(roots: DataFrame, blocks: DataFrame) -> DataFrame:
     """Distinct blocks reachable from each root, with the fewest links to reach them.
 
     ``roots``: one column ``root``.  Returns root, cid, depth, present and
@@ -108,7 +109,7 @@ def closure(roots: DataFrame, blocks: DataFrame, max_depth: int = MAX_DEPTH) ->
     edges = block_edges(blocks).select("parent", "child").distinct().checkpoint()
     frontier = roots.select("root", F.col("root").alias("cid")).distinct().withColumn("depth", F.lit(0)).checkpoint()
     seen = frontier
-    for depth in range(1, max_depth + 1):
+    for depth in count(1):
         step = (
             frontier.join(edges, frontier["cid"] == edges["parent"])
             .select("root", F.col("child").alias("cid"))
@@ -160,20 +161,20 @@ def labelled_edges(blocks: DataFrame) -> DataFrame:
     )
 
 
-def resolve_paths(requests: DataFrame, blocks: DataFrame, max_hops: int = 6) -> DataFrame:
+def resolve_paths(requests: DataFrame, blocks: DataFrame) -> DataFrame:
     """Resolve (root, path) requests to the CID of the link they name.
 
     At each hop the remaining path is split into every (prefix, rest) at a
     segment boundary and equi-joined with the labelled links of the current
     block on (parent, path); a hit with nothing left resolves the request,
-    a hit with more left moves into the linked block.  Unresolved requests
-    get NULL.
+    a hit with more left moves into the linked block.  The rest gets shorter
+    with each hop, so the walk ends.  Unresolved requests get NULL.
     """
     edges = labelled_edges(blocks).checkpoint()
     reqs = requests.select("root", "path").distinct()
     state = reqs.select("root", "path", F.col("root").alias("cur"), F.col("path").alias("rest"))
     found = None
-    for _ in range(max_hops):
+    while True:
         segs = F.split(F.col("rest"), "/")
         cuts = F.transform(
             F.sequence(F.lit(1), F.size(segs)),

@@ -20,7 +20,6 @@ from blobtide.session import Tables
 from blobtide.sources import landed
 
 KEYS = ["network", "epoch"]
-MAX_PRUNED_PARTITIONS = 10000
 BLOB_KEY = ["network", "epoch", "slot", "blob_index", "commitment"]
 BLOB_COLUMNS = [
     "commitment", "epoch", "slot", "slot_time", "network", "blob_index", "data_cid", "meta_cid",
@@ -343,18 +342,6 @@ def _touched(store: Store, name: str, updates: DataFrame, key: list[str] | None
         matched = current.join(updates.select(*key).distinct(), key, "left_semi").select("network", "epoch_bucket")
         keys = keys.unionByName(matched)
     keys = keys.distinct()
-    # The touched partition keys are a short list (a batch spans few 1024-
-    # epoch buckets), so they are fetched and turned into a filter on the
-    # partition columns, which the scan prunes before reading any file.
-    listed = keys.limit(MAX_PRUNED_PARTITIONS + 1).collect()
-    if len(listed) <= MAX_PRUNED_PARTITIONS:
-        by_network: dict[str, list[int]] = {}
-        for row in listed:
-            by_network.setdefault(row["network"], []).append(row["epoch_bucket"])
-        cond = F.lit(False)
-        for network, buckets in by_network.items():
-            cond = cond | ((F.col("network") == network) & F.col("epoch_bucket").isin(buckets))
-        return current.where(cond).drop("epoch_bucket")
     return current.join(keys, ["network", "epoch_bucket"], "left_semi").drop("epoch_bucket")
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import base64
+import hashlib
 import json
 import os
 import re
@@ -124,3 +125,24 @@ def test_dag_stat_sums_present_blocks(spark):
             want[r["root"]] = (n, s, m + 1)
     got = {r["root"]: (r["block_count"], r["size_bytes"], r["missing_count"]) for r in graph.dag_stat(spark, base).collect()}
     assert got == want
+
+
+def linked_chain(spark, length: int):
+    """Blocks that each link to the next under "next"; the last one's child is not stored."""
+    cids, rows, child = [], [], b"\x01\x55\x12\x20" + bytes(32)
+    for i in range(length):
+        data = b"\xa1\x64next\xd8\x2a\x58\x25\x00" + child
+        child = b"\x01\x71\x12\x20" + hashlib.sha256(data).digest()
+        rows.append((cid_text(child.hex()), "dag-cbor", len(data), data))
+        cids.append(rows[-1][0])
+    return cids[::-1], spark.createDataFrame(rows, "cid string, codec string, size_bytes long, data binary")
+
+
+def test_deep_chains_are_walked_to_their_end(spark):
+    cids, blocks = linked_chain(spark, 12)
+    roots = spark.createDataFrame([(cids[0],)], "root string")
+    reached = graph.closure(roots, blocks).collect()
+    assert max(r["depth"] for r in reached) == 12 and len(reached) == 13
+    assert not any(r["complete"] for r in reached)
+    request = spark.createDataFrame([(cids[0], "/".join(["next"] * 9))], "root string, path string")
+    assert graph.resolve_paths(request, blocks).first()["cid"] == cids[9]
