@@ -5,8 +5,8 @@ for each run of four bytes in it, so unseen words take after those that they
 resemble.  One recurrent pass runs forwards and one backwards over a window of
 words; attention pools their states into one logit.  Windows overlap and cover
 the whole text, whose score is that of its most toxic window.  The network is
-trained in numpy on a bounded sample of labelled texts, each represented in
-every epoch by the window that scores highest just then.
+trained in numpy on a bounded sample of labelled texts, each represented by
+the window that scores highest, chosen anew as training goes on.
 """
 
 from __future__ import annotations
@@ -25,6 +25,10 @@ STATE = 8
 WORD_VECTORS = 4096
 GRAM_VECTORS = 16384
 GRAM = 4
+# Products of this many windows stay on one thread, whose helpers would otherwise spin between the small steps.
+BATCH = 1024
+# Steps between choices of each text's highest window.
+CHOICE_STEPS = 16
 
 
 def sigmoid(x: np.ndarray) -> np.ndarray:
@@ -107,7 +111,7 @@ class Network:
                     keep.append((way, t, h, z, r, new, u[:, 2 * STATE :], on))
                 h = np.where(on, new + z * (h - new), h)
                 states[t, :, way * STATE : (way + 1) * STATE] = h
-        score = np.where(filled.T, states @ self.p["attend"], -1e9)
+        score = np.where(filled.T, np.einsum("tns,s->tn", states, self.p["attend"]), -1e9)
         share = np.exp(score - score.max(axis=0))
         share /= share.sum(axis=0)
         pooled = np.einsum("tn,tns->ns", share, states)
@@ -116,7 +120,7 @@ class Network:
         return pooled @ self.p["out"] + self.p["level"]
 
     def entered(self, vectors: np.ndarray) -> np.ndarray:
-        return vectors[None] @ self.p["into"] + self.p["bias"]
+        return np.einsum("vw,kwg->kvg", vectors, self.p["into"]) + self.p["bias"]
 
     def gradients(self, vectors: np.ndarray, index: np.ndarray, filled: np.ndarray, label: np.ndarray):
         """Gradients of the mean log loss by parameter, and by word vector."""
@@ -131,7 +135,7 @@ class Network:
         d_score = share * (along - (share * along).sum(axis=0))
         g["attend"] = np.einsum("tn,tns->s", d_score, states)
         d_states = share[:, :, None] * d_pooled + d_score[:, :, None] * self.p["attend"]
-        d_entered = np.zeros((2, len(vectors), 3 * STATE), np.float32)
+        d_gates = np.zeros((2, *filled.T.shape, 3 * STATE), np.float32)
         d_h = np.zeros((len(label), STATE), np.float32)
         last = None
         for way, t, h, z, r, new, u, on in reversed(keep):
@@ -143,11 +147,14 @@ class Network:
             d_z = d_on * (h - new) * z * (1 - z)
             d_r = d_new * u * r * (1 - r)
             d_u = np.concatenate([d_z, d_r, d_new * r], axis=1)
-            np.add.at(d_entered[way], index[:, t], np.concatenate([d_z, d_r, d_new], axis=1))
+            d_gates[way, t] = np.concatenate([d_z, d_r, d_new], axis=1)
             g["state"][way] += h.T @ d_u
             d_h = np.where(on, d_on * z, d_h) + d_u @ self.p["state"][way].T
+        flat = np.ascontiguousarray(d_gates.reshape(2, -1, 3 * STATE).transpose(0, 2, 1))
+        place = index.T.ravel()
+        d_entered = np.array([[np.bincount(place, g_, len(vectors)) for g_ in way] for way in flat], np.float32).transpose(0, 2, 1)
         g["bias"] = d_entered.sum(axis=1, keepdims=True)
-        g["into"] = vectors.T[None] @ d_entered
+        g["into"] = np.einsum("vw,kvg->kwg", vectors, d_entered)
         return g, np.einsum("kvg,kwg->vw", d_entered, self.p["into"])
 
 
@@ -167,14 +174,15 @@ def train(texts: list[str], labels: np.ndarray, steps: int = 480, batch: int = 1
     first = np.flatnonzero(np.append(True, row[1:] != row[:-1]))
     p = network.p
     moments = {k: (np.zeros_like(a), np.zeros_like(a)) for k, a in p.items()}
-    step, epochs = 0, max(6, steps // max(1, len(first) // batch))
+    step, chosen_at, epochs = 0, -CHOICE_STEPS, max(6, steps // max(1, len(first) // batch))
     for epoch in range(epochs):
         if epoch < epochs // 6:
             size = np.diff(np.append(first, len(row)))
             chosen = first + (random.random(len(first)) * size).astype(np.int64)
-        else:
+        elif step - chosen_at >= CHOICE_STEPS:
+            chosen_at = step
             entered = network.entered(network.vectors(v))
-            score = np.concatenate([network.forward(entered, index[i : i + 4096], filled[i : i + 4096]) for i in range(0, len(row), 4096)])
+            score = np.concatenate([network.forward(entered, index[i : i + BATCH], filled[i : i + BATCH]) for i in range(0, len(row), BATCH)])
             order = np.lexsort((score, row))
             chosen = order[np.append(first[1:], len(row)) - 1]
         for some in np.array_split(random.permutation(chosen), max(1, len(chosen) // batch)):
