@@ -127,9 +127,9 @@ def store_new_blocks(store: Store, blocks: DataFrame, hash_only: bool = False) -
 
     Blocks are reduced to one row per CID first (map-side, so a payload
     repeated many times crosses the shuffle at most once per task), then
-    matched against the stored CIDs.  The matched set is checkpointed so
-    the report reflects the store as it was before the write and the block
-    bytes are computed once.  With ``children`` present, the parent-child
+    matched against the stored CIDs.  The matched set is staged as a table, with
+    bytes for new blocks alone, so the report reflects the store as it was before
+    the write and the block bytes are computed once.  With ``children`` present, the parent-child
     links of new blocks are appended to the ``links`` table.
     """
     has_kids = "children" in blocks.columns
@@ -139,7 +139,7 @@ def store_new_blocks(store: Store, blocks: DataFrame, hash_only: bool = False) -
     report = distinct.join(existing, "cid", "left").withColumn("had", F.coalesce("had", F.lit(False)))
     if hash_only:
         return report.select("cid", F.lit(False).alias("stored"))
-    report = report.checkpoint()
+    report = store.staged("dag_blocks", report.withColumn("data", F.when(~F.col("had"), F.col("data"))))
     new = report.where(~F.col("had"))
     new.select("cid", "codec", "size_bytes", "data").write.mode("append").parquet(store._path("dag_blocks"))
     if has_kids:

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blobtide.operators import merge, nodes
+from blobtide.operators import catalog, merge, nodes
 from blobtide.plans import dag
 from blobtide.plans.store import Store, open_store
 from blobtide.session import Tables
@@ -25,6 +25,7 @@ BLOB_COLUMNS = [
     "commitment", "epoch", "slot", "slot_time", "network", "blob_index", "data_cid", "meta_cid",
     "versioned_hash", "tx_hash", "block_number", "block_hash", "size_bytes", "created_at",
 ]
+REPLACED = ["slot_time", "data_cid", "meta_cid", "versioned_hash", "tx_hash", "block_number", "block_hash", "created_at"]
 EPOCH_COLUMNS = [
     "epoch", "network", "slot", "epoch_time", "cid", "car_path", "blob_count", "size_bytes", "created_at",
 ]
@@ -172,7 +173,7 @@ class Indexed:
     blobs: DataFrame       # one row per blob occurrence with its CIDs and node bytes
     epochs: DataFrame      # network, epoch, cid, blob_count, size_bytes, node_hex, children
     shards: DataFrame      # shard nodes of sharded epochs
-    payloads: DataFrame    # cid, data of the payloads of these epochs (not deduplicated)
+    payloads: DataFrame    # cid, data of the distinct payloads of these epochs
 
 
 def index_epochs(
@@ -192,15 +193,18 @@ def index_epochs(
     instead.  Otherwise blobs are unenriched.  Zero-blob 'ok' epochs get an
     empty epoch node.
     """
-    # Bodies are parsed, decoded and hashed once; the per-sidecar rows (with
-    # payload bytes, without the hex text) are checkpointed and every later
-    # step reads them instead of parsing the JSON again.
-    parsed = landed.parse_sidecars(responses, params, keep_payload=True).drop("blob_hex").checkpoint()
-    status = landed.epoch_fetch_status(responses, params, requested, parsed.drop("data"))
+    # Only the replies that count are parsed.  Their narrow per-sidecar rows are
+    # checkpointed for every later step; payloads are read again only where
+    # blocks are written.
+    replies = landed.replies_to_parse(responses, params, requested)
+    parsed = landed.parse_sidecars(replies, params).checkpoint()
+    # A commitment that is not hex cannot be hashed, so it fails its epoch too.
+    strict = parsed.withColumn("bad_payload", ~F.col("valid"))
+    status = landed.epoch_fetch_status(responses, params, requested, strict)
     ok = status.where(F.col("status") == "ok").select(*KEYS)
     winners = landed.slot_winners(responses).where(F.col("status") == 200).select("network", "slot", "request_id")
     fetched = landed.distinct_sidecars(
-        parsed.drop("data").where(~F.col("unparseable"))
+        parsed.where(~F.col("unparseable"))
         .join(ok, KEYS, "left_semi")
         .join(winners, ["network", "slot", "request_id"], "left_semi")
     )
@@ -237,11 +241,15 @@ def index_epochs(
     )
     cols = ["network", "epoch", "cid", "blob_count", "size_bytes", "index_type", "node_hex", "node_size", "children"]
     epochs = built.select(*cols).unionByName(empties.select(*cols))
-    # Payload rows of the fetched blobs, matched by CID: the block sink
-    # deduplicates on the same key, so the payload crosses one shuffle.
+    # Payloads of the fetched blobs, matched by CID once each is down to one
+    # row: a payload that repeats is reduced before it is shuffled.
     needed = fetched.select(F.col("data_cid").alias("cid")).where(F.col("cid").isNotNull()).distinct()
-    payload_rows = parsed.where(F.col("data").isNotNull()).select(F.col("data_cid").alias("cid"), "data").join(
-        needed, "cid", "left_semi"
+    payload_rows = (
+        landed.parse_sidecars(replies, params, keep_payload=True)
+        .where(F.col("data").isNotNull())
+        .select(F.col("data_cid").alias("cid"), "data")
+        .dropDuplicates(["cid"])
+        .join(needed, "cid", "left_semi")
     )
     return Indexed(status, blobs, epochs, shards, payload_rows)
 
@@ -345,10 +353,11 @@ def _touched(store: Store, name: str, updates: DataFrame, key: list[str] | None
     return current.join(keys, ["network", "epoch_bucket"], "left_semi").drop("epoch_bucket")
 
 
-def upsert_blob_rows(store: Store, updates: DataFrame, key: list[str] | None = None) -> None:
+def upsert_blob_rows(
+    store: Store, updates: DataFrame, key: list[str] | None = None, replace: list[str] = REPLACED
+) -> None:
     """Merge blob rows on the key, keeping identity fields on conflict."""
     key = key or BLOB_KEY
-    replace = ["slot_time", "data_cid", "meta_cid", "versioned_hash", "tx_hash", "block_number", "block_hash", "created_at"]
     merged = merge.merge_rows(_touched(store, "blob_rows", updates, key), updates, key, replace, BLOB_COLUMNS)
     store.replace_partitions("blob_rows", merged)
 
@@ -398,8 +407,8 @@ def plan_backfill(
     """Classify and build the requested epochs against the store's catalog.
 
     outcome: 'skipped' (epoch row exists), 'rebuilt' (blob rows exist; the
-    node is built from them), 'failed' (fetch incomplete or invalid) or
-    'indexed'.  The outcomes are checkpointed, so they reflect the catalog
+    node is built from them), 'failed' (fetch incomplete or invalid, or a
+    stored metadata CID malformed, so that no node can be built) or 'indexed'.  The outcomes are checkpointed, so they reflect the catalog
     as it was before anything is written.
     """
     if requested is None:
@@ -428,6 +437,7 @@ def plan_backfill(
 
     outcome = (
         F.when(F.col("has_epoch"), "skipped")
+        .when(F.col("cid").isNull(), "failed")
         .when(F.col("has_blobs"), "rebuilt")
         .when(F.col("status") == "ok", "indexed")
         .otherwise("failed")
@@ -459,17 +469,35 @@ def unbroken_prefix(result: DataFrame) -> DataFrame:
     )
 
 
-def apply_backfill(store: Store, plan: Backfill, params: DataFrame, cursor_kind: str = "backfill") -> None:
+def before_first_hole(epochs: DataFrame, starts: DataFrame) -> DataFrame:
+    """Per network, the last of the epochs that follow each other from its start on (network, value).
+
+    ``starts`` (network, next) has a row per network.  A network without its
+    start epoch gets no row.
+    """
+    ahead = epochs.select(*KEYS).distinct().join(starts, "network").where(F.col("epoch") >= F.col("next"))
+    followed = epochs.select("network", (F.col("epoch") - 1).alias("epoch"))
+    ends = ahead.join(followed, KEYS, "left_anti").groupBy("network").agg(F.min("epoch").alias("value"))
+    return ends.join(ahead.where(F.col("epoch") == F.col("next")), "network", "left_semi")
+
+
+def backfill_starts(store: Store, params: DataFrame) -> DataFrame:
+    """The epoch after each network's backfill cursor, or its start epoch without one (network, next)."""
+    cursors = catalog.cursor_values(store.read("progress_cursors")).select("network", "backfill")
+    after = F.when(F.col("backfill") > 0, F.col("backfill") + 1).otherwise(F.col("start_epoch"))
+    return params.select("network", "start_epoch").join(cursors, "network", "left").select("network", after.alias("next"))
+
+
+def apply_backfill(store: Store, plan: Backfill, params: DataFrame) -> None:
     """Write a planned backfill in crash-safe order.
 
     Blocks first, then blob rows, then epoch rows (an epoch row marks its
-    epoch done), then the cursor over the unbroken prefix of successes, and
-    one root refresh at the end.
+    epoch done), and one root refresh at the end.  Callers move their cursor
+    afterwards.
     """
     dag.store_new_blocks(store, plan.blocks)
     upsert_blob_rows(store, plan.blob_rows.checkpoint())
     upsert_epoch_rows(store, plan.epoch_rows.checkpoint())
-    move_cursor(store, cursor_kind, unbroken_prefix(plan.result))
     dag.root_refresh_into(store, params)
 
 
@@ -481,11 +509,14 @@ def index_landed_epochs_into(
     params: DataFrame,
     requested: DataFrame | None = None,
     threshold: int = nodes.DEFAULT_THRESHOLD,
-    cursor_kind: str = "backfill",
 ) -> DataFrame:
-    """Index requested epochs into the store and return one outcome per epoch."""
+    """Index requested epochs into the store and return one outcome per epoch.
+
+    The backfill cursor moves up to the first epoch that is not cataloged.
+    """
     plan = plan_backfill(store, responses, beacon_blocks, exec_blocks, params, requested, threshold)
-    apply_backfill(store, plan, params, cursor_kind)
+    apply_backfill(store, plan, params)
+    move_cursor(store, "backfill", before_first_hole(store.read("epoch_rows"), backfill_starts(store, params)))
     return plan.result
 
 

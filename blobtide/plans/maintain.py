@@ -179,10 +179,13 @@ def refetch_and_heal_into(
     )
     # 1. payload, metadata, shard and epoch blocks of the successful re-reads
     dag.store_new_blocks(store, dag_blocks_of(ix))
-    # 2. blob rows where a difference was found, one row per commitment
-    changed = ix.blobs.join(diffs.select(*KEYS, "commitment").distinct(), [*KEYS, "commitment"], "left_semi")
-    changed = merge.one_per_key(changed, ["commitment"], ["slot", "blob_index", "meta_cid"])
-    upsert_blob_rows(store, blob_catalog_rows(changed, params).checkpoint(), ["commitment"])
+    # 2. blob rows where a difference was found: rows that the epoch lacks are
+    # inserted by occurrence, the others replace the epoch's row of the commitment
+    occurrence = [*KEYS, "slot", "blob_index", "commitment"]
+    for lacking, key in ((True, occurrence), (False, [*KEYS, "commitment"])):
+        which = diffs.where((F.col("reason") == "missing") == F.lit(lacking)).select(*occurrence).distinct()
+        changed = merge.one_per_key(ix.blobs.join(which, occurrence, "left_semi"), key, ["slot", "blob_index", "meta_cid"])
+        upsert_blob_rows(store, blob_catalog_rows(changed, params).checkpoint(), key)
     # 3. epoch rows of every epoch re-read successfully
     rows = result.where(F.col("outcome") != "fetch_failed").select(*KEYS, "cid", "blob_count", "size_bytes")
     upsert_epoch_rows(store, epoch_catalog_rows(rows, params).checkpoint())
@@ -235,7 +238,8 @@ def repair_epochs_into(
     )
     has_rows = rows.select(*KEYS).distinct().withColumn("rows", F.lit(True))
     outcome = (
-        F.when(F.col("rows").isNull() | F.col("cid").isNull(), "failed_no_rows")
+        F.when(F.col("rows").isNull(), "failed_no_rows")
+        .when(F.col("cid").isNull(), "failed_incomplete")  # a malformed metadata CID
         .when(F.lit(strict) & F.coalesce("incomplete", F.lit(False)), "failed_incomplete")
         .otherwise("repaired")
     )

@@ -36,10 +36,6 @@ EMPTY_SCHEMAS = {
 APPEND_ONLY = {"dag_blocks", "pins", "outbox", "quarantine", "links", "archives", "receipts", "live_outcomes", "finality"}
 
 
-def _exists(path: str) -> bool:
-    return os.path.exists(path.removeprefix("file:"))
-
-
 def epoch_bucket(epoch) -> F.Column:
     e = F.col(epoch) if isinstance(epoch, str) else epoch
     return (e - F.pmod(e, F.lit(EPOCH_BUCKET).cast("long"))).cast("long")
@@ -59,14 +55,24 @@ class Store:
         if self.seed is None:
             return None
         p = os.path.join(self.seed, f"{name}.parquet")
-        return p if _exists(p) else None
+        return p if self._exists(p) else None
 
     def _staging(self, name: str) -> str:
         return os.path.join(self.folder, "_staging", f"{name}-{uuid.uuid4().hex[:10]}")
 
+    def _exists(self, path: str) -> bool:
+        """Whether a path exists on whatever file system Spark finds it."""
+        fs, at = self._file_system(path)
+        return fs.exists(at)
+
+    def _file_system(self, path: str):
+        context = self.spark.sparkContext
+        at = context._jvm.org.apache.hadoop.fs.Path(path)
+        return at.getFileSystem(context._jsc.hadoopConfiguration()), at
+
     # ------------------------------------------------------------------ reads
     def has(self, name: str) -> bool:
-        return _exists(self._path(name)) or self._seed_path(name) is not None
+        return self._exists(self._path(name)) or self._seed_path(name) is not None
 
     def read(self, name: str) -> DataFrame:
         own = self._path(name)
@@ -75,7 +81,7 @@ class Store:
             parts = []
             if seed is not None:
                 parts.append(self.spark.read.parquet(seed))
-            if _exists(own):
+            if self._exists(own):
                 parts.append(self.spark.read.parquet(own))
             if not parts:
                 if name in EMPTY_SCHEMAS:
@@ -85,7 +91,7 @@ class Store:
             for p in parts[1:]:
                 df = df.unionByName(p, allowMissingColumns=True)
             return df
-        if _exists(own):
+        if self._exists(own):
             df = self._read_own(name)
             return df.drop("epoch_bucket") if name in PARTITIONED else df
         if seed is not None:
@@ -111,13 +117,30 @@ class Store:
         partitions it touches.
         """
         own = self._path(name)
-        if _exists(own):
+        if self._exists(own):
             df = self._read_own(name)
             if "epoch_bucket" in df.columns:
                 return df
         return self.read(name).withColumn("epoch_bucket", epoch_bucket("epoch"))
 
     # ------------------------------------------------------------------ writes
+    def staged(self, name: str, df: DataFrame) -> DataFrame:
+        """Write rows aside and read them back: a checkpoint whose columns can be read one by one."""
+        path = self._staging(name)
+        df.write.parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
+
+    def written_once(self, name: str, df: DataFrame) -> DataFrame:
+        """The rows that the first attempt under this name wrote, whatever ``df`` gives by now."""
+        path = self._path(f"_once/{name}")
+        if not self._exists(path):
+            stage = self._staging("once")
+            df.write.parquet(stage)
+            fs, target = self._file_system(path)
+            fs.mkdirs(target.getParent())
+            fs.rename(self._file_system(stage)[1], target)
+        return self.spark.read.schema(df.schema).parquet(path)
+
     def append(self, name: str, df: DataFrame) -> None:
         df.write.mode("append").parquet(self._path(name))
 
@@ -138,7 +161,7 @@ class Store:
 
     def _materialize(self, name: str) -> None:
         """Give a partitioned table its own copy before the first rewrite."""
-        if _exists(self._path(name)):
+        if self._exists(self._path(name)):
             return
         seed = self._seed_path(name)
         if seed is None:

@@ -37,6 +37,10 @@ EXEC_BODY = (
 )
 
 
+# Replies named by network, slot and request that may be broadcast: under 10 MB.
+BROADCAST_REPLIES = 100_000
+
+
 def strip_0x(col: Column) -> Column:
     """Text after one leading '0x' (text without it is unchanged)."""
     return F.when(col.startswith("0x"), col.substr(F.lit(3), F.length(col))).otherwise(col)
@@ -84,6 +88,33 @@ def slot_winners(responses: DataFrame) -> DataFrame:
     )
 
 
+def replies_to_parse(responses: DataFrame, params: DataFrame, requested: DataFrame | None = None) -> DataFrame:
+    """The latest 200 replies of the requested epochs' slots, so that no other body is parsed.
+
+    They are chosen on narrow columns.  Each network's range of slots reaches
+    the Parquet scan.  Up to ``BROADCAST_REPLIES`` exact replies are broadcast;
+    beyond that, older replies in the range pass too, and callers drop their
+    sidecars after parsing, as they must in any case.
+    """
+    if requested is None:
+        requested = requested_epochs(responses, params)
+    keys = ["network", "slot", "request_id"]
+    wanted = (
+        with_epoch(slot_winners(responses).where(F.col("status") == 200), params)
+        .join(requested.select("network", "epoch").distinct(), ["network", "epoch"], "left_semi")
+        .select(*keys)
+        .checkpoint()
+    )
+    spans = wanted.groupBy("network").agg(F.min("slot").alias("lo"), F.max("slot").alias("hi"), F.count("*").alias("n")).collect()
+    inside = F.lit(False)
+    for s in spans:
+        inside = inside | ((F.col("network") == s["network"]) & F.col("slot").between(s["lo"], s["hi"]))
+    near = responses.where(inside)
+    if sum(s["n"] for s in spans) > BROADCAST_REPLIES:
+        return near
+    return near.join(F.broadcast(wanted), keys, "left_semi")
+
+
 def parse_sidecars(responses: DataFrame, params: DataFrame, keep_payload: bool = False) -> DataFrame:
     """One row per sidecar of every 200 response, decoded where it is read.
 

@@ -8,9 +8,10 @@ roots are written in that order, once per micro-batch.
 
 State: the store's ``finality`` table (finalized epoch per network seen so
 far), its cursors and catalog, the ``live_outcomes`` table and the stream
-checkpoint.  A restarted stream resumes from the checkpoint; a replayed
-batch finds its epochs cataloged and its outcomes recorded, and the final
-outcome of an epoch is the first one recorded for it.
+checkpoint.  An epoch that failed is tried again with later polls and does not
+hold up those above it; any other outcome is final.  A restarted stream resumes
+from the checkpoint.  A replayed batch may find its own epochs cataloged, so an
+epoch counts as skipped only if it has no other outcome.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blobtide.operators import catalog, merge
-from blobtide.plans.ingest import apply_backfill, plan_backfill
+from blobtide.plans.ingest import apply_backfill, move_cursor, plan_backfill, unbroken_prefix
 from blobtide.plans.maintain import epoch_span
 from blobtide.plans.store import Store, open_store
 from blobtide.streaming.files import file_stream
@@ -56,12 +57,17 @@ def process_polls(
 ) -> None:
     """Index everything newly finalized by one micro-batch of polls."""
     store.append("finality", catalog.finalized_epochs(polls))
-    requested = pending_span(store, params).checkpoint()
+    requested = pending_span(store, params)
+    if store.has("live_outcomes"):
+        earlier = store.read("live_outcomes").where((F.col("outcome") != "failed") & (F.col("batch") < batch_id))
+        requested = requested.join(earlier.select(*KEYS), KEYS, "left_anti")
+    requested = requested.checkpoint()
     if requested.isEmpty():
         return
     plan = plan_backfill(store, responses, beacon_blocks, exec_blocks, params, requested)
     store.append("live_outcomes", plan.result.withColumn("batch", F.lit(batch_id).cast("long")))
-    apply_backfill(store, plan, params, cursor_kind="live")
+    apply_backfill(store, plan, params)
+    move_cursor(store, "live", unbroken_prefix(live_outcomes(store)))
 
 
 def run_live_stream(
@@ -88,10 +94,10 @@ def run_live_stream(
 
 
 def live_outcomes(store: Store) -> DataFrame:
-    """The first recorded outcome of every epoch the stream handled."""
+    """The final outcome of every epoch the stream handled."""
     rows = store.read("live_outcomes")
-    first = merge.one_per_key(rows, KEYS, ["batch"])
-    return first.select(*OUTCOME_COLUMNS)
+    final = merge.one_per_key(rows, KEYS, [F.col("outcome") == "failed", F.col("outcome") == "skipped", "batch"])
+    return final.select(*OUTCOME_COLUMNS)
 
 
 def live_ingest_stream(spark: SparkSession, base: str) -> DataFrame:

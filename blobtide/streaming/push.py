@@ -14,8 +14,10 @@ and processes each micro-batch with one batch function:
 5. append one receipt per accepted record.
 
 All state lives in the store's tables and the stream's checkpoint, so a
-restarted stream resumes where it stopped; records already receipted are
-skipped, which makes a replayed micro-batch harmless.  Late records are
+restarted stream resumes where it stopped.  Receipts are written last, and
+records that have one are skipped.  The flagged epochs' catalog rows from before
+a micro-batch are kept under its number, so a replay builds the same nodes
+wherever the first attempt stopped.  Late records are
 never dropped: a record for an already finalized epoch is stored and
 cataloged and changes the epoch node at its next flag.
 """
@@ -30,8 +32,8 @@ from pyspark.sql import functions as F
 from blobtide.functions import cid as cidf
 from blobtide.operators import merge, nodes
 from blobtide.plans import dag
-from blobtide.plans.ingest import epoch_catalog_rows, move_cursor, upsert_blob_rows, upsert_epoch_rows
-from blobtide.plans.push import OCCURRENCE_KEY, dedupe, push_blob_rows
+from blobtide.plans.ingest import REPLACED, epoch_catalog_rows, move_cursor, upsert_blob_rows, upsert_epoch_rows
+from blobtide.plans.push import OCCURRENCE_KEY, push_blob_rows
 from blobtide.plans.store import Store, open_store
 from blobtide.sources import pushes as P
 from blobtide.streaming.files import file_stream
@@ -68,25 +70,29 @@ def epoch_versions(store_rows: DataFrame, accepted: DataFrame, flags: DataFrame)
 
     ``flags``: (network, epoch, flag_id, flag_at) of finalize records.  A
     version holds the catalog rows from before this batch plus the batch's
-    accepted records up to and including the flag, in (received_at,
-    push_id) order, merged on the occurrence key (the batch's survivor
-    rule).  Versions are built per epoch, whose size the chain bounds.
+    accepted records up to and including the flag, which take effect one by
+    one in (received_at, push_id) order: the last one of an occurrence counts.
+    A version with a malformed metadata CID has no node and is left out.
+    Versions are built per epoch, whose size the chain bounds.
     """
     upto = accepted.join(flags, KEYS).where(
         (F.col("received_at") < F.col("flag_at"))
         | ((F.col("received_at") == F.col("flag_at")) & (F.col("push_id") <= F.col("flag_id")))
     )
-    survivors = dedupe(upto, [*OCCURRENCE_KEY, "flag_id"], latest_first=True)
+    survivors = merge.last_per_key(upto, [*OCCURRENCE_KEY, "flag_id"], ["received_at", "push_id"])
     cols = ["slot", "blob_index", "commitment", "versioned_hash", "meta_cid", "size_bytes"]
     before = store_rows.join(flags.select(*KEYS, "flag_id"), KEYS).select(*KEYS, "flag_id", *cols)
     merged = merge.merge_rows(
         before, survivors.select(*KEYS, "flag_id", *cols),
-        [*OCCURRENCE_KEY, "flag_id"], ["versioned_hash", "meta_cid"], [*KEYS, "flag_id", *cols],
+        [*OCCURRENCE_KEY, "flag_id"], ["versioned_hash", "meta_cid", "size_bytes"], [*KEYS, "flag_id", *cols],
     )
-    return merged.where(cidf.is_cid_text(F.col("meta_cid")))
+    broken = merged.where(~F.coalesce(cidf.is_cid_text(F.col("meta_cid")), F.lit(False)))
+    return merged.join(broken.select(*KEYS, "flag_id").distinct(), [*KEYS, "flag_id"], "left_anti")
 
 
-def process_batch(store: Store, params: DataFrame, network: str, batch: DataFrame, threshold: int = nodes.DEFAULT_THRESHOLD) -> None:
+def process_batch(
+    store: Store, params: DataFrame, network: str, batch: DataFrame, batch_id: int, threshold: int = nodes.DEFAULT_THRESHOLD
+) -> None:
     """Index one micro-batch of pushed records into the store."""
     # Bodies are parsed, validated and hashed once per batch; the checked rows
     # (payload bytes included, hex text dropped) feed both the narrow record
@@ -104,9 +110,13 @@ def process_batch(store: Store, params: DataFrame, network: str, batch: DataFram
     flags = accepted.where("finalize").select(
         *KEYS, F.col("push_id").alias("flag_id"), F.col("received_at").alias("flag_at")
     ).checkpoint()
-    before = store.read("blob_rows").join(flags.select(*KEYS).distinct(), KEYS, "left_semi").checkpoint()
-    survivors = dedupe(accepted, OCCURRENCE_KEY, latest_first=True)
-    upsert_blob_rows(store, push_blob_rows(survivors, params).checkpoint(), OCCURRENCE_KEY)
+    before = store.written_once(
+        f"push-{batch_id}", store.read("blob_rows").join(flags.select(*KEYS).distinct(), KEYS, "left_semi")
+    )
+    survivors = merge.last_per_key(accepted, OCCURRENCE_KEY, ["received_at", "push_id"])
+    upsert_blob_rows(
+        store, push_blob_rows(survivors, params).checkpoint(), OCCURRENCE_KEY, [*REPLACED, "size_bytes"]
+    )
 
     versions = epoch_versions(before, accepted, flags)
     built, shards = nodes.epoch_nodes_from_occurrences(versions, params, threshold, ["flag_id"])
@@ -156,7 +166,7 @@ def run_push_stream(
     source = file_stream(spark, pushes_path, files_per_batch)
     checkpoint = os.path.join(store.folder, "_checkpoints", "push")
     return (
-        source.writeStream.foreachBatch(lambda df, _id: process_batch(store, params, network, df))
+        source.writeStream.foreachBatch(lambda df, batch_id: process_batch(store, params, network, df, batch_id))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
