@@ -11,6 +11,8 @@ the window that scores highest, chosen anew as training goes on.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -35,27 +37,66 @@ def sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
 
 
+@dataclass
 class Vocabulary:
-    """Distinct words of a slice: vector numbers of each word and of its byte runs; ``token`` says which word stands where."""
-
-    def __init__(self, part: Slice, words: Words):
-        codes, first, self.token = np.unique(words.code, return_index=True, return_inverse=True)
-        self.words = (codes % np.uint64(WORD_VECTORS)).astype(np.int64)
-        start, end = words.start[first], words.end[first]
-        # A run may take in the byte before the word, which stands for its beginning.
-        length = np.maximum(end - start - GRAM + 2, 1)
-        self.at = np.concatenate([[0], np.cumsum(length)])
-        place = np.arange(self.at[-1]) - np.repeat(self.at[:-1] - start, length) - 1
-        stop = np.repeat(end, length)
-        code = np.zeros(len(place), dtype=np.uint64)
-        begin = np.repeat(start, length)
-        for i in range(GRAM):
-            here = place + i
-            inside = (here >= begin) & (here < stop)
-            byte = part.raw[np.clip(here, 0, max(len(part.raw) - 1, 0))].astype(np.uint64)
-            byte = np.where((byte >= 65) & (byte <= 90), byte + np.uint64(32), byte)
-            code = code << np.uint64(8) | np.where(inside, byte, np.uint64(32))
-        self.grams = (mix(code) % np.uint64(GRAM_VECTORS)).astype(np.int64)
+    """Words by their hashes: vector numbers of each word, and of its byte runs, which begin at ``at``."""
+
+    code: np.ndarray
+    words: np.ndarray
+    grams: np.ndarray
+    at: np.ndarray
+
+    def some(self, which: np.ndarray) -> Vocabulary:
+        length = self.at[which + 1] - self.at[which]
+        at = np.concatenate([[0], np.cumsum(length)])
+        grams = self.grams[np.arange(at[-1]) + np.repeat(self.at[which] - at[:-1], length)]
+        return Vocabulary(self.code[which], self.words[which], grams, at)
+
+
+def vocabulary(part: Slice, words: Words) -> tuple[Vocabulary, np.ndarray]:
+    """Distinct words of a slice, and which of them stands where."""
+    codes, first, token = np.unique(words.code, return_index=True, return_inverse=True)
+    start, end = words.start[first], words.end[first]
+    # A run may take in the byte before the word, which stands for its beginning.
+    length = np.maximum(end - start - GRAM + 2, 1)
+    at = np.concatenate([[0], np.cumsum(length)])
+    place = np.arange(at[-1]) - np.repeat(at[:-1] - start, length) - 1
+    begin, stop = np.repeat(start, length), np.repeat(end, length)
+    code = np.zeros(len(place), dtype=np.uint64)
+    for i in range(GRAM):
+        here = place + i
+        inside = (here >= begin) & (here < stop)
+        byte = part.raw[np.clip(here, 0, max(len(part.raw) - 1, 0))].astype(np.uint64)
+        byte = np.where((byte >= 65) & (byte <= 90), byte + np.uint64(32), byte)
+        code = code << np.uint64(8) | np.where(inside, byte, np.uint64(32))
+    grams = (mix(code) % np.uint64(GRAM_VECTORS)).astype(np.int32)
+    return Vocabulary(codes, (codes % np.uint64(WORD_VECTORS)).astype(np.int32), grams, at), token
+
+
+def training_windows(texts: list[str]) -> tuple[Vocabulary, np.ndarray, np.ndarray, np.ndarray] | None:
+    """One vocabulary over all texts, and of each window its row, words and which are filled; None without words.
+
+    Texts are read slice by slice, so little beyond the result is held at once.
+    """
+    parts, rows, tokens, masks, known = [], [], [], [], 0
+    for part in text_slices(pa.array(texts, pa.string())):
+        words = find_words(part, lower=True)
+        if not len(words.code):
+            continue
+        v, token = vocabulary(part, words)
+        row, place, filled = windows(words)
+        parts.append(v)
+        rows.append(row + part.first)
+        tokens.append((token[place] + known).astype(np.int32))
+        masks.append(filled)
+        known += len(v.code)
+    if not parts:
+        return None
+    starts = np.cumsum([0, *(len(v.grams) for v in parts)])
+    at = np.concatenate([v.at[:-1] + start for v, start in zip(parts, starts[:-1], strict=True)] + [starts[-1:]])
+    everything = Vocabulary(*(np.concatenate([getattr(v, k) for v in parts]) for k in ("code", "words", "grams")), at)
+    _, first, same = np.unique(everything.code, return_index=True, return_inverse=True)
+    return everything.some(first), np.concatenate(rows), same.astype(np.int32)[np.concatenate(tokens)], np.concatenate(masks)
 
 
 def windows(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -162,15 +203,10 @@ def train(texts: list[str], labels: np.ndarray, steps: int = 480, batch: int = 1
     """Fit a network to labelled texts; texts without words are left out."""
     network, random = Network(seed), np.random.default_rng(seed)
     network.rate = float(np.mean(labels)) if len(labels) else 0.0
-    parts = list(text_slices(pa.array(texts, pa.string()), limit=1 << 40))
-    if not parts:
-        return network
-    words = find_words(parts[0], lower=True)
-    if not len(words.code):
+    found = training_windows(texts)
+    if found is None:
         return network
-    v = Vocabulary(parts[0], words)
-    row, place, filled = windows(words)
-    index = v.token[place]
+    v, row, index, filled = found
     first = np.flatnonzero(np.append(True, row[1:] != row[:-1]))
     p = network.p
     moments = {k: (np.zeros_like(a), np.zeros_like(a)) for k, a in p.items()}
@@ -187,12 +223,9 @@ def train(texts: list[str], labels: np.ndarray, steps: int = 480, batch: int = 1
             chosen = order[np.append(first[1:], len(row)) - 1]
         for some in np.array_split(random.permutation(chosen), max(1, len(chosen) // batch)):
             used, local = np.unique(index[some], return_inverse=True)
-            length = v.at[used + 1] - v.at[used]
-            at = np.concatenate([[0], np.cumsum(length)])
-            grams = v.grams[np.arange(at[-1]) + np.repeat(v.at[used] - at[:-1], length)]
-            vectors = p["word"][v.words[used]] + np.add.reduceat(p["gram"][grams], at[:-1], axis=0)
-            g, d = network.gradients(vectors, local.reshape(len(some), WINDOW), filled[some], labels[row[some]])
-            for name, where, what in (("word", v.words[used], d), ("gram", grams, np.repeat(d, length, axis=0))):
+            here = v.some(used)
+            g, d = network.gradients(network.vectors(here), local.reshape(len(some), WINDOW), filled[some], labels[row[some]])
+            for name, where, what in (("word", here.words, d), ("gram", here.grams, np.repeat(d, np.diff(here.at), axis=0))):
                 g[name] = np.stack([np.bincount(where, what[:, i], len(p[name])) for i in range(WIDTH)], axis=1)
             step += 1
             for k, a in p.items():
@@ -213,10 +246,10 @@ def toxicity(network: Network, text: str | Column = "text") -> Column:
             words = find_words(part, lower=True)
             if not len(words.code):
                 continue
-            v = Vocabulary(part, words)
+            v, token = vocabulary(part, words)
             entered = network.entered(network.vectors(v))
             row, place, filled = windows(words)
-            score = sigmoid(network.forward(entered, v.token[place], filled))
+            score = sigmoid(network.forward(entered, token[place], filled))
             best = np.full(part.rows, -1.0)
             np.maximum.at(best, row, score)
             some = np.flatnonzero(best >= 0)
