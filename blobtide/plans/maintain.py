@@ -92,7 +92,9 @@ def pending_epochs(
 
 
 def stored_tx_fields(blobs: DataFrame) -> DataFrame:
-    return blobs.select("network", "epoch", "commitment", "tx_hash", "block_number", "block_hash")
+    """Transaction fields per (network, epoch, commitment), from the first occurrence where there are several."""
+    fields = blobs.select(*KEYS, "commitment", "slot", "blob_index", "tx_hash", "block_number", "block_hash")
+    return merge.one_per_key(fields, [*KEYS, "commitment"], ["slot", "blob_index"]).drop("slot", "blob_index")
 
 
 def fresh_blobs(responses: DataFrame, params: DataFrame, blobs: DataFrame, requested: DataFrame):
@@ -107,11 +109,11 @@ def diff_reasons(fresh: DataFrame, blobs: DataFrame) -> DataFrame:
     """One row per (fresh blob, reason): missing, data_cid, meta_cid.
 
     Fresh blobs match catalog rows on commitment within the same network
-    and epoch; catalog-only rows are not flagged.
+    and epoch, and agree if any such row has their CID; catalog-only rows are
+    not flagged.
     """
-    stored = blobs.select(
-        *KEYS, "commitment",
-        F.col("data_cid").alias("s_data"), F.col("meta_cid").alias("s_meta"), F.lit(True).alias("s_hit"),
+    stored = blobs.groupBy(*KEYS, "commitment").agg(
+        F.collect_set("data_cid").alias("s_data"), F.collect_set("meta_cid").alias("s_meta"), F.lit(True).alias("s_hit"),
     )
     j = fresh.select(*KEYS, "commitment", "slot", "blob_index", "data_cid", "meta_cid").join(
         stored, [*KEYS, "commitment"], "left"
@@ -120,8 +122,8 @@ def diff_reasons(fresh: DataFrame, blobs: DataFrame) -> DataFrame:
     reasons = F.when(~hit, F.array(F.lit("missing"))).otherwise(
         F.filter(
             F.array(
-                F.when(~F.col("data_cid").eqNullSafe(F.col("s_data")), F.lit("data_cid")),
-                F.when(~F.col("meta_cid").eqNullSafe(F.col("s_meta")), F.lit("meta_cid")),
+                F.when(~F.array_contains("s_data", F.col("data_cid")), F.lit("data_cid")),
+                F.when(~F.array_contains("s_meta", F.col("meta_cid")), F.lit("meta_cid")),
             ),
             lambda r: r.isNotNull(),
         )
