@@ -42,12 +42,16 @@ HEAD_SHARE = 5e-7
 PIECE_EVERY = 4000
 PIECE = 300
 TOKENIZER_FILE = "byte_bpe_50k.tiktoken"
-SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+"""
+KEPT_WORDS = 500_000
 END_CODE = 0
 
 
 class Subwords:
-    """Subword ids of lower-case words, each after a space; the id after the last is the end mark."""
+    """Subword ids of lower-case words, each after a space; the id after the last is the end mark.
+
+    Words met before are looked up by their code.  Beyond ``KEPT_WORDS`` of them the memory starts anew.
+    """
 
     def __init__(self, path: str):
         with open(path, "rb") as file:
@@ -57,8 +61,34 @@ class Subwords:
         self.size = self.end + 1
         self.begins = np.zeros(self.size, dtype=bool)
         self.begins[[rank for token, rank in ranks.items() if token[:1] == b" "]] = True
-
-    def of(self, first: np.ndarray, part: Slice, words: Words) -> tuple[np.ndarray, np.ndarray]:
+        self.forget()
+
+    def forget(self) -> None:
+        self.code = np.zeros(0, np.uint64)
+        self.start, self.length = np.zeros(0, np.int64), np.zeros(0, np.int64)
+        self.flat = np.zeros(0, np.int32)
+
+    def learn(self, code: np.ndarray, first: np.ndarray, part: Slice, words: Words) -> None:
+        """Remember those of some distinct sorted codes that are new; ``first`` is a word with each code."""
+        if len(self.code) > KEPT_WORDS:
+            self.forget()
+        at = np.searchsorted(self.code, code)
+        new = np.ones(len(code), dtype=bool)
+        if len(self.code):
+            new = self.code[np.minimum(at, len(self.code) - 1)] != code
+        ids, length = self.split(first[new], part, words)
+        self.start = np.insert(self.start, at[new], len(self.flat) + np.cumsum(length) - length)
+        self.length = np.insert(self.length, at[new], length)
+        self.code = np.insert(self.code, at[new], code[new])
+        self.flat = np.concatenate([self.flat, ids.astype(np.int32)])
+
+    def of(self, code: np.ndarray, first: np.ndarray, part: Slice, words: Words) -> tuple[np.ndarray, np.ndarray]:
+        """Where the ids of each of some distinct sorted codes begin in ``flat``, and how many they are."""
+        self.learn(code, first, part, words)
+        at = np.searchsorted(self.code, code)
+        return self.start[at], self.length[at]
+
+    def split(self, first: np.ndarray, part: Slice, words: Words) -> tuple[np.ndarray, np.ndarray]:
         """The ids of some words one after the other, and how many each has."""
         if not len(first):
             return np.zeros(0, np.int64), np.zeros(0, np.int64)
@@ -75,12 +105,14 @@ class Subwords:
 
     def ids(self, part: Slice, words: Words) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all words of a slice in turn, and how many each word has."""
-        _, first, token = np.unique(words.code, return_index=True, return_inverse=True)
-        flat, length = self.of(first, part, words)
-        at = np.cumsum(length) - length
+        code, first, token = np.unique(words.code, return_index=True, return_inverse=True)
+        start, length = self.of(code, first, part, words)
         count = length[token]
-        step = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
-        return flat[np.repeat(at[token], count) + step], count
+        return self.joined(start[token], count), count
+
+    def joined(self, start: np.ndarray, count: np.ndarray) -> np.ndarray:
+        """The ids of runs in ``flat``, one run after the other."""
+        return self.flat[np.repeat(start - np.cumsum(count) + count, count) + np.arange(count.sum())]
 
 
 @cache
@@ -155,7 +187,7 @@ class Attention:
             at += size
 
     def table(self) -> np.ndarray:
-        """For every subword its query, key, value and own vector side by side.
+        """For every subword its query, key, value, a one, own vector and a zero, side by side.
 
         Queries are shortened where their products with keys could leave the
         range of the exponential function.
@@ -163,7 +195,15 @@ class Attention:
         x = self.p["own"][self.kind] + self.p["hashed"][self.hash]
         q, k = x @ self.p["query"] / np.float32(np.sqrt(WIDTH)), x @ self.p["key"]
         most = np.linalg.norm(q, axis=1, keepdims=True) * np.linalg.norm(k, axis=1).max()
-        return np.concatenate([q * np.minimum(1, 50 / np.maximum(most, 1e-6)), k, x @ self.p["value"], x], axis=1)
+        one = np.ones((len(x), 1), np.float32)
+        return np.concatenate([q * np.minimum(1, 50 / np.maximum(most, 1e-6)), k, x @ self.p["value"], one, x, 0 * one], axis=1)
+
+    def last_layer(self, table: np.ndarray) -> np.ndarray:
+        """Output weights over the levels, shortened where a logit could leave the range of the exponential function."""
+        value, own = table[:, 2 * WIDTH : 3 * WIDTH], table[:, 3 * WIDTH + 1 : 4 * WIDTH + 1]
+        most = np.linalg.norm(value, axis=1).max() + np.linalg.norm(own, axis=1).max()
+        most = most * np.linalg.norm(self.p["out"], axis=0).max()
+        return np.concatenate([self.p["out"] * min(1, 40 / max(most, 1e-6)), np.clip(self.p["level"], -40, 40)[None]])
 
     def mixed(self, q: np.ndarray, k: np.ndarray, v: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         share = q @ k.transpose(0, 2, 1)
@@ -173,22 +213,29 @@ class Attention:
         return share, share @ v
 
     def log_chances(self, table: np.ndarray, ids: np.ndarray, place: np.ndarray, scored: np.ndarray) -> np.ndarray:
-        """Natural log probability of the token after each scored position."""
-        out, ones = [np.zeros(0, np.float32)], np.ones((max(WINDOW, CLASSES), 1), np.float32)
+        """Natural log probability of the token after each scored position.
+
+        The one beside the values sums up the shares, and after division by
+        itself it carries the levels.
+        """
+        out, ones = [np.zeros(0, np.float32)], np.ones(CLASSES, np.float32)
+        last = self.last_layer(table)
         bias = np.minimum(self.p["back"], 30)[self.gap] + self.later
-        for i in range(0, len(place), 128):
-            where, some = place[i : i + 128], scored[i : i + 128]
-            own = table[ids[where]]
-            q, k, v, x = (own[:, :, j * WIDTH : (j + 1) * WIDTH] for j in range(4))
+        cuts = np.cumsum([WIDTH, WIDTH, WIDTH + 1])
+        for i in range(0, len(place), 64):
+            where = place[i : i + 64]
+            some = np.flatnonzero(scored[i : i + 64])
+            q, k, v, x = np.split(table.take(ids.take(where), axis=0), cuts, axis=2)
             share = q @ k.transpose(0, 2, 1)
             share += bias
             np.exp(share, out=share)
-            logit = (x + (share @ v) / (share @ ones[:WINDOW]))[some] @ self.p["out"]
-            logit += self.p["level"]
-            np.minimum(logit, 60, out=logit)
-            target = ids[where[some] + 1]
-            right = logit[np.arange(len(target)), self.kind[target]] + self.within[target]
-            out.append(right - np.log(np.exp(logit, out=logit) @ ones[:CLASSES, 0]))
+            met = share @ v
+            met /= met[:, :, WIDTH:].copy()
+            met += x
+            logit = met.reshape(-1, WIDTH + 1).take(some, axis=0) @ last
+            target = ids.take(where.ravel().take(some) + 1)
+            right = logit.ravel().take(np.arange(len(target)) * CLASSES + self.kind.take(target)) + self.within.take(target)
+            out.append(right - np.log(np.exp(logit, out=logit) @ ones))
         return np.concatenate(out)
 
     def gradients(self, own: np.ndarray, target: np.ndarray, scored: np.ndarray) -> dict[str, np.ndarray]:
@@ -259,7 +306,8 @@ def _counted(path: str):
             for part in text_slices(batch["text"]):
                 words = find_words(part, lower=True)
                 found, first, n = np.unique(words.code, return_index=True, return_counts=True)
-                ids, length = subwords.of(first, part, words)
+                start, length = subwords.of(found, first, part, words)
+                ids = subwords.joined(start, length)
                 pieces += np.bincount(ids, np.repeat(n, length), subwords.size).astype(np.int64)
                 pieces[subwords.end] += part.rows
                 codes.append(np.append(found, np.uint64(END_CODE)))
