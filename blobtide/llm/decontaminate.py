@@ -23,7 +23,6 @@ RADIUS = 11
 BLOCKS = 4
 ITEMS_AT_ONCE = 20_000
 _ONES = np.uint64(0x0101010101010101)
-_GATHER = np.uint64(0x0102040810204080)
 #: Byte k of entry b is bit k of b, so sums of entries count set bits side by side.
 _SPREAD = np.array([sum((b >> k & 1) << 8 * k for k in range(8)) for b in range(256)], dtype=np.uint64)
 #: All ways to change at most two of sixteen bits.
@@ -51,12 +50,18 @@ def bit_counts(codes: np.ndarray) -> np.ndarray:
 
 
 def fingerprints(sums: np.ndarray, size: int) -> np.ndarray:
-    """SimHash of each run of ``size`` words: the bits that more than half of its words have."""
+    """SimHash of each run of ``size`` words: the bits that more than half of its words have.
+
+    Bit k of lane i of the hashes becomes bit i of byte k.
+    """
     out = np.zeros(sums.shape[1] - size, dtype=np.uint64)
     carry = _ONES * np.uint64(127 - size // 2)
     for lane in range(8):
-        high = ((sums[lane, size:] - sums[lane, :-size] + carry) >> np.uint64(7)) & _ONES
-        out |= ((high * _GATHER) >> np.uint64(56)) << np.uint64(8 * lane)
+        many = sums[lane, size:] - sums[lane, :-size]
+        many += carry
+        many >>= np.uint64(7 - lane)
+        many &= _ONES << np.uint64(lane)
+        out |= many
     return out
 
 
@@ -112,6 +117,7 @@ class Passages:
             words = find_words(part, lower=True)
             for r in range(part.rows):
                 self.items[part.first + r] = words.code[words.at[r] : words.at[r + 1]].copy()
+        self.lengths = np.array([len(codes) for codes in self.items])
         self.shingles = [_shingles(codes, self.size) if len(codes) else set() for codes in self.items]
         owners: dict[int, int] = {}
         for shingles in self.shingles:
@@ -128,9 +134,11 @@ class Passages:
             self.indexes.append((size, np.array(items), FingerprintIndex(prints)))
         self.ready = True
 
-    def similarity(self, codes: np.ndarray, item: int) -> float:
-        """Weighted Jaccard similarity; a shingle that several items share weighs less."""
-        here, there = _shingles(codes, self.size), self.shingles[item]
+    def similarity(self, here: set[int], item: int) -> float:
+        """Weighted Jaccard similarity of shingles; one that several items share weighs less."""
+        there = self.shingles[item]
+        if here.isdisjoint(there):
+            return 0.0
         common = sum(self.weight[s] for s in here & there)
         return common / (common + sum(self.weight.get(s, 1.0) for s in here ^ there))
 
@@ -140,15 +148,20 @@ class Passages:
             self.prepare()
         best: dict[tuple[int, int], tuple[float, int]] = {}
         sums = bit_counts(words.code)
+        begins, shingles = window_codes(words, self.size)
         for size, items, index in self.indexes:
             if len(words.code) < size:
                 break
             inside = np.flatnonzero(words.row[: len(words.row) - size + 1] == words.row[size - 1 :])
             at, which = index.search(fingerprints(sums, size)[inside])
-            for start, item in zip(inside[at].tolist(), items[which].tolist(), strict=True):
+            starts, found = inside[at], items[which]
+            ends = np.minimum(starts + self.lengths[found], words.at[words.row[starts] + 1])
+            spans = np.searchsorted(begins, [starts, ends - self.size + 1])
+            for start, end, item, a, b in zip(*(x.tolist() for x in (starts, ends, found, *spans)), strict=True):
                 row = int(words.row[start])
-                end = min(start + len(self.items[item]), int(words.at[row + 1]))
-                score = self.similarity(words.code[start:end], item)
+                whole = end - start >= self.size
+                here = set(shingles[a:b].tolist()) if whole else _shingles(words.code[start:end], self.size)
+                score = self.similarity(here, item)
                 if score >= self.threshold and score > best.get((row, item), (0.0, 0))[0]:
                     best[row, item] = (score, start - int(words.at[row]))
         return best
