@@ -70,6 +70,41 @@ def test_epoch_nodes(spark):
     assert (e["cid"], e["node_size"]) == ("bafyreidkuxmdh363oy45xwfotfqkkwvtnex5sogkn7q6v2rijej6cbihby", 91)
 
 
+def built_epochs(spark, first: int, last: int, n: int, threshold: int = nodes.DEFAULT_THRESHOLD):
+    """Nodes of mainnet epochs with n blobs each."""
+    params = spark.createDataFrame([("mainnet", 32)], "network string, slots_per_epoch int")
+    rows = [
+        ("mainnet", f"0x{i + 1:08x}", f"0x01{i + 1:06x}", "0xdeadbeef", 1_000_000 + e, "0xblockhash", 32 * e, e, i, payload(i))
+        for e in range(first, last + 1)
+        for i in range(n)
+    ]
+    return nodes.epoch_nodes_from_occurrences(nodes.with_metadata_node(blob_frame(spark, rows)), params, threshold)[0]
+
+
+def test_sharded_epoch_node(spark):
+    row = built_epochs(spark, 100, 100, 3, threshold=3).select("cid", "node_size").first()
+    assert tuple(row) == ("bafyreigrd5jrfdd3aoexme7qjlvbmjl75iv3533jnqxlwp6iwgj5xltrd4", 149)
+
+
+def test_range_node(spark):
+    ranges = spark.createDataFrame([("mainnet", 100, 102)], "network string, lo long, hi long")
+    row = nodes.range_nodes(built_epochs(spark, 100, 102, 2), ranges).select("cid", "node_size", "first_epoch").first()
+    assert tuple(row) == ("bafyreiasbqchbzab426vkd5h2kqydvnq5cau7kdeca37p7i3jejlnq5pgm", 205, 100)
+
+
+def test_page_and_root_nodes(spark):
+    epochs = built_epochs(spark, 0, 99, 1).withColumn("network", F.lit("testnet"))
+    pages = nodes.page_nodes(epochs).checkpoint()
+    assert [tuple(r) for r in pages.select("cid", "node_size").collect()] == [
+        ("bafyreihd7k4abfmwklvczpxdvw75kkounhc2bnqflea6mjqejyr42g4ol4", 4400)
+    ]
+    testnet = spark.createDataFrame([("testnet",)], "network string")
+    root = nodes.root_nodes(pages, testnet).select("cid", "node_size", "page_count").first()
+    assert tuple(root) == ("bafyreifyp5n2mcvq7mpa7jixgwzgxiiziva5ct2jjzyt2uxtz3tafpgvry", 124, 1)
+    empty = nodes.root_nodes(pages.where("false"), testnet).select("cid", "node_size", "page_count").first()
+    assert tuple(empty) == ("bafyreidrt4tvgev7lwd76kcf4d7vhhewvpdaxoexyww2tj2f3j46tpc5ay", 76, 0)
+
+
 def test_epoch_cid_ignores_row_order_and_partitioning(spark):
     params = spark.createDataFrame([("mainnet", 32)], "network string, slots_per_epoch int")
     rows = []

@@ -40,6 +40,22 @@ def test_archives_round_trip_to_the_closure(spark):
     assert audit_rows and all(r["ok"] for r in audit_rows)
 
 
+def test_manifest_flags_archives_that_lack_blocks(spark, tmp_path):
+    t = Tables(spark, folder("sf0.001"))
+    whole = graph.dag_closure(spark, folder("sf0.001")).where("complete and depth = 1").orderBy("root", "cid").collect()
+    cut, gone = whole[0], next(r for r in whole if r["root"] != whole[0]["root"])
+    roots = [cut["root"], gone["root"]]
+    t.epoch_rows.where(F.col("cid").isin(roots)).write.parquet(f"{tmp_path}/epoch_rows.parquet")
+    t.dag_blocks.where(~F.col("cid").isin(cut["cid"], gone["root"])).write.parquet(f"{tmp_path}/dag_blocks.parquet")
+    manifest = {r["root"]: r for r in export.export_epoch_archives(spark, str(tmp_path)).collect()}
+    assert set(manifest) == set(roots)
+    assert all(r["missing_count"] == 1 and not r["complete"] for r in manifest.values())
+    assert manifest[cut["root"]]["path"] and manifest[cut["root"]]["block_count"] > 0
+    assert manifest[gone["root"]]["path"] is None and manifest[gone["root"]]["block_count"] == 0
+    ranges = export.export_range_archive(spark, str(tmp_path)).collect()
+    assert sum(r["missing_count"] for r in ranges) == 2 and all(r["path"] for r in ranges)
+
+
 def test_binary_copy_round_trip(spark):
     base = folder("odd")
     back = export.export_blob_refs_binary(spark, base)
