@@ -3,9 +3,9 @@
 The model is a small causal self-attention network over subword ids, written
 in numpy.  It predicts the class of the next subword from the ones before it
 in a window; frequent subwords are classes of their own, and the rest share
-classes in which they are told apart by their corpus counts.  Training takes a
-piece of 300 characters from every 4,000 of every training text.  It runs on all
-partitions at once, each from the same parameters, and the results are averaged.  For scoring, windows overlap, and every token
+classes in which they are told apart by their corpus counts.  Training takes every
+window of every training text.  It runs on all partitions at once, each from the
+same parameters, and the results are averaged.  For scoring, windows overlap, and every token
 is predicted once, with at least ``WINDOW - STRIDE`` tokens of context where
 the text has them.
 
@@ -39,8 +39,6 @@ WIDTH = 8
 CLASSES = 64
 HASHED = 2048
 HEAD_SHARE = 5e-7
-PIECE_EVERY = 4000
-PIECE = 300
 TOKENIZER_FILE = "byte_bpe_50k.tiktoken"
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+"""
 KEPT_WORDS = 500_000
@@ -208,7 +206,8 @@ class Attention:
     def mixed(self, q: np.ndarray, k: np.ndarray, v: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         share = q @ k.transpose(0, 2, 1)
         share += self.p["back"][self.gap] + self.later
-        np.exp(np.minimum(share, 60, out=share), out=share)
+        share -= share.max(axis=2, keepdims=True)
+        np.exp(share, out=share)
         share /= share.sum(axis=2, keepdims=True)
         return share, share @ v
 
@@ -337,8 +336,6 @@ def _trained(path: str, model: Attention, batch: int):
             for part in text_slices(texts["text"]):
                 ids, at, _ = sequences(subwords, part, find_words(part, lower=True))
                 _, place, scored = windows(at)
-                # Pieces end anywhere, so their ends teach nothing.
-                scored &= ids[place + 1] != subwords.end
                 for i in range(0, len(place), batch):
                     some = place[i : i + batch]
                     adam.step(model.gradients(ids[some], ids[some + 1], scored[i : i + batch]))
@@ -356,9 +353,6 @@ def _trained(path: str, model: Attention, batch: int):
 def train_model(texts: DataFrame, counts: np.ndarray, path: str, rounds: int = 2, batch: int = 64) -> Attention:
     """Train on all texts: ``rounds`` times, average what the partitions have learned from the common start."""
     model = Attention(counts)
-    places = f"sequence(0, cast(length(text) / {PIECE_EVERY} as int))"
-    pieces = f"transform({places}, i -> substring(text, i * {PIECE_EVERY} + 1, {PIECE}))"
-    texts = texts.where("text is not null").select(F.explode(F.expr(pieces)).alias("text"))
     for _ in range(rounds):
         learned = texts.mapInArrow(_trained(path, model, batch), "at int, value double, weight long")
         mean = learned.groupBy("at").agg((F.sum("value") / F.sum("weight")).alias("value")).toPandas()

@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import math
+import os
 import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 
 from blobtide.llm import scoring, toxicity
+from blobtide.llm.words import find_words, text_slices
 
 
 def test_toxicity_of_unseen_texts(spark):
@@ -51,6 +54,20 @@ def test_attention_gradients_and_coverage():
         model.p[k][at] = old
 
 
+def test_attention_learns_from_whole_texts(spark):
+    """Only far behind the beginning of each text do two words take turns."""
+    path = os.path.join(os.environ["TOKENIZER_DIR"], scoring.TOKENIZER_FILE)
+    subwords = scoring.subwords_of(path)
+    part = next(text_slices(pa.array(["one " * 100 + "red blue " * 200])))
+    ids, at, _ = scoring.sequences(subwords, part, find_words(part, lower=True))
+    counts = np.bincount(ids, minlength=subwords.size)
+    texts = spark.createDataFrame([("one " * 100 + "red blue " * 200,)] * 200, "text string").repartition(2)
+    model = scoring.train_model(texts, counts, path)
+    _, place, scored = scoring.windows(at)
+    chances = model.log_chances(model.table(), ids, place, scored)
+    assert np.exp(chances[place[scored] > 150]).mean() > 0.9
+
+
 def test_unigram_scores_are_exact(spark):
     r = random.Random(6)
     texts = [" ".join(r.choice("ABCDEFGHIJ") * r.randrange(1, 4) for _ in range(r.randrange(90))) for _ in range(40)]
