@@ -34,9 +34,9 @@ from blobtide.llm.words import Slice, Words, find_words, text_slices
 from blobtide.session import ensure_checkpoint_dir
 
 WINDOW = 32
-STRIDE = 26
-WIDTH = 8
-CLASSES = 64
+STRIDE = 24
+WIDTH = 16
+CLASSES = 128
 HASHED = 2048
 HEAD_SHARE = 5e-7
 TOKENIZER_FILE = "byte_bpe_50k.tiktoken"

@@ -54,6 +54,14 @@ def test_attention_gradients_and_coverage():
         model.p[k][at] = old
 
 
+def test_every_token_has_context_and_frequent_ones_their_own_class():
+    _, place, scored = scoring.windows(np.array([0, 500]))
+    context = np.broadcast_to(np.arange(place.shape[1]), place.shape) + 1
+    assert (context >= np.minimum(place + 1, 8))[scored].all()
+    kind = scoring.Attention(np.arange(1000, 0, -1)).kind
+    assert (np.bincount(kind) == 1).sum() >= 96
+
+
 def test_attention_learns_from_whole_texts(spark):
     """Only far behind the beginning of each text do two words take turns."""
     path = os.path.join(os.environ["TOKENIZER_DIR"], scoring.TOKENIZER_FILE)
