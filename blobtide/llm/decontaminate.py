@@ -1,7 +1,9 @@
 """Benchmark passages in training text, found by SimHash windows.
 
-Each benchmark item and each run of as many words in a document gets a 64-bit
-SimHash.  A multi-index of four 16-bit blocks finds every item fingerprint
+Each benchmark item is covered by consecutive short windows, and each of them and
+each run of as many words in a document gets a 64-bit SimHash.  The windows are so
+many that changes which leave an item above the threshold leave one of them whole
+(see ``window_size``).  A multi-index of four 16-bit blocks finds every item fingerprint
 within eleven bits of a window's: of eleven differing bits the least affected
 block has two at most, and the item is listed there under all values that
 near.  The weighted similarity of the word shingles then decides.  Items are the stated query set and go to every task, in blocks
@@ -22,6 +24,7 @@ from blobtide.llm.words import Words, find_words, text_slices, window_codes
 RADIUS = 11
 BLOCKS = 4
 ITEMS_AT_ONCE = 20_000
+LONGEST = 8
 _ONES = np.uint64(0x0101010101010101)
 #: Byte k of entry b is bit k of b, so sums of entries count set bits side by side.
 _SPREAD = np.array([sum((b >> k & 1) << 8 * k for k in range(8)) for b in range(256)], dtype=np.uint64)
@@ -29,12 +32,17 @@ _SPREAD = np.array([sum((b >> k & 1) << 8 * k for k in range(8)) for b in range(
 _NEAR = np.array([sum(1 << b for b in bits) for n in range(RADIUS // BLOCKS + 1) for bits in combinations(range(16), n)])
 
 
-def window_size(n_words: int) -> int:
-    """The largest window size that is not above an item's; sizes stand about a fifth apart, 250 at most."""
-    size = 1
-    while size < n_words and max(size + 1, size * 6 // 5) <= min(n_words, 250):
-        size = max(size + 1, size * 6 // 5)
-    return size
+def window_size(n_words: int, size: int, threshold: float) -> int:
+    """Words in each window of an item, so that one window stays whole in every run of as many words above the threshold.
+
+    Such a run lacks at most a share (1 - threshold) / (1 + threshold) of the
+    item's shingles.  A change at either end of the item takes one shingle at
+    least, and further in two changed windows take six.  So no copy is missed,
+    unless the item repeats its own shingles or the text ends within the copy.
+    """
+    lost = int((1 - threshold) / (1 + threshold) * max(1, n_words - size + 1) + 1e-9)
+    changed = lost if lost < 2 else 2 + (lost - 2) // 3
+    return max(1, min(LONGEST, n_words // (changed + 1)))
 
 
 def bit_counts(codes: np.ndarray) -> np.ndarray:
@@ -124,14 +132,17 @@ class Passages:
             for s in shingles:
                 owners[s] = owners.get(s, 0) + 1
         self.weight = {s: 1 / n for s, n in owners.items()}
-        by_size: dict[int, list[int]] = {}
+        by_size: dict[int, list[tuple[int, int, np.uint64]]] = {}
         for i, codes in enumerate(self.items):
             if len(codes):
-                by_size.setdefault(window_size(len(codes)), []).append(i)
+                size = window_size(len(codes), self.size, self.threshold)
+                prints = fingerprints(bit_counts(codes), size)
+                places = sorted({*range(0, len(prints), size), len(prints) - 1})
+                by_size.setdefault(size, []).extend((i, place, prints[place]) for place in places)
         self.indexes = []
-        for size, items in sorted(by_size.items()):
-            prints = np.array([fingerprints(bit_counts(self.items[i][:size]), size)[0] for i in items])
-            self.indexes.append((size, np.array(items), FingerprintIndex(prints)))
+        for size, parts in sorted(by_size.items()):
+            items, places, prints = map(np.array, zip(*parts, strict=True))
+            self.indexes.append((size, items, places, FingerprintIndex(prints)))
         self.ready = True
 
     def similarity(self, here: set[int], item: int) -> float:
@@ -149,12 +160,15 @@ class Passages:
         best: dict[tuple[int, int], tuple[float, int]] = {}
         sums = bit_counts(words.code)
         begins, shingles = window_codes(words, self.size)
-        for size, items, index in self.indexes:
+        for size, items, places, index in self.indexes:
             if len(words.code) < size:
                 break
             inside = np.flatnonzero(words.row[: len(words.row) - size + 1] == words.row[size - 1 :])
             at, which = index.search(fingerprints(sums, size)[inside])
-            starts, found = inside[at], items[which]
+            begin = np.maximum(inside[at] - places[which], words.at[words.row[inside[at]]])
+            # Windows of one copy mostly agree on where it begins.
+            pairs = np.unique(begin * len(self.items) + items[which])
+            starts, found = pairs // len(self.items), pairs % len(self.items)
             ends = np.minimum(starts + self.lengths[found], words.at[words.row[starts] + 1])
             spans = np.searchsorted(begins, [starts, ends - self.size + 1])
             for start, end, item, a, b in zip(*(x.tolist() for x in (starts, ends, found, *spans)), strict=True):

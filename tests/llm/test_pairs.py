@@ -102,3 +102,18 @@ def test_passages_are_found_and_clean_texts_left(spark):
     assert set(found) == {(i, i) for i in range(5)} | {(20, 2), (24, 1)}
     assert found[3, 3] == 1.0 and 0.75 <= found[20, 2] < 1
     assert {r.doc_id for r in clean_documents(table, stated).collect()} == {21, 22, 23}
+
+
+def test_long_passages_are_found_wherever_they_were_changed(spark):
+    r = random.Random(8)
+    items = [(i, " ".join(f"v{r.randrange(5000)}" for _ in range(n))) for i, n in enumerate([20, 40, 120, 400, 400, 400])]
+    docs = []
+    for i, text in items:
+        words = text.split()
+        n = (len(words) - 4) // 7 - 4
+        for copy, first in enumerate([0, len(words) // 4, len(words) - max(n, 1)]):
+            changed = words[:first] + [f"x{r.randrange(5000)}" for _ in range(n)] + words[first + max(n, 0) :]
+            docs.append((10 * i + copy, f"a b c {' '.join(changed)} d e f"))
+    table = spark.createDataFrame(docs, "doc_id long, text string")
+    found = contaminations(table, spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert {(f.doc_id, f.item_id) for f in found} == {(d, d // 10) for d, _ in docs}
