@@ -6,7 +6,7 @@ many that changes which leave an item above the threshold leave one of them whol
 (see ``window_size``).  A multi-index of four 16-bit blocks finds every item fingerprint
 within eleven bits of a window's: of eleven differing bits the least affected
 block has two at most, and the item is listed there under all values that
-near.  The weighted similarity of the word shingles then decides.  Items are the stated query set and go to every task, in blocks
+near.  The Jaccard similarity of the word shingles then decides.  Items are the stated query set and go to every task, in blocks
 of a fixed number of items; documents are never shuffled.
 """
 
@@ -127,11 +127,6 @@ class Passages:
                 self.items[part.first + r] = words.code[words.at[r] : words.at[r + 1]].copy()
         self.lengths = np.array([len(codes) for codes in self.items])
         self.shingles = [_shingles(codes, self.size) if len(codes) else set() for codes in self.items]
-        owners: dict[int, int] = {}
-        for shingles in self.shingles:
-            for s in shingles:
-                owners[s] = owners.get(s, 0) + 1
-        self.weight = {s: 1 / n for s, n in owners.items()}
         by_size: dict[int, list[tuple[int, int, np.uint64]]] = {}
         for i, codes in enumerate(self.items):
             if len(codes):
@@ -146,12 +141,10 @@ class Passages:
         self.ready = True
 
     def similarity(self, here: set[int], item: int) -> float:
-        """Weighted Jaccard similarity of shingles; one that several items share weighs less."""
+        """Jaccard similarity of shingles, whatever other items there are."""
         there = self.shingles[item]
-        if here.isdisjoint(there):
-            return 0.0
-        common = sum(self.weight[s] for s in here & there)
-        return common / (common + sum(self.weight.get(s, 1.0) for s in here ^ there))
+        common = len(here & there)
+        return common / (len(here) + len(there) - common)
 
     def find(self, words: Words) -> dict[tuple[int, int], tuple[float, int]]:
         """Best similarity and first word by (row, item), where it reaches the threshold."""

@@ -117,3 +117,10 @@ def test_long_passages_are_found_wherever_they_were_changed(spark):
     table = spark.createDataFrame(docs, "doc_id long, text string")
     found = contaminations(table, spark.createDataFrame(items, "item_id long, text string")).collect()
     assert {(f.doc_id, f.item_id) for f in found} == {(d, d // 10) for d, _ in docs}
+
+
+def test_repeated_items_hide_no_near_copy(spark):
+    words = [f"v{i}" for i in range(40)]
+    items = spark.createDataFrame([(i, " ".join(words)) for i in range(3)], "item_id long, text string")
+    docs = spark.createDataFrame([(1, " ".join([*words[:20], "other", *words[21:]]))], "doc_id long, text string")
+    assert sorted((f.item_id, round(f.similarity, 3)) for f in contaminations(docs, items).collect()) == [(i, 0.756) for i in range(3)]
