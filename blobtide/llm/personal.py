@@ -17,8 +17,7 @@ from blobtide.llm.groups import broadcast_small
 from blobtide.llm.spans import SPAN, Kind, count_of, listed, replaced, spans_of, with_spans
 from blobtide.session import ensure_checkpoint_dir
 
-CONTEXT = 100
-LEAST_CONTEXTS = 3
+LEAST_TEXTS = 3
 DISCLOSURE = 0.9
 _SPACE = r"[\x20\x09-\x0D]+"
 
@@ -65,58 +64,47 @@ def _entity(span: Column) -> Column:
     return F.xxhash64(span["kind"], F.lower(span["match"]))
 
 
-def _pairs(found: DataFrame) -> DataFrame:
-    """(entity, term, contexts): in how many different surroundings of the entity the term stands."""
-    near = found.select(
-        F.explode("personal").alias("span"), "text"
-    ).select(
-        _entity(F.col("span")).alias("entity"),
-        F.expr(f"substring(text, greatest(span.start - {CONTEXT}, 0) + 1, span.start - greatest(span.start - {CONTEXT}, 0))").alias("before"),
-        F.expr(f"substring(text, span.end + 1, {CONTEXT})").alias("after"),
-    )
-    # Words cut by the window's edge are left out.
-    before = F.split(F.regexp_replace("before", r"^[^\x20\x09-\x0D]*", ""), _SPACE)
-    after = F.split(F.regexp_replace("after", r"[^\x20\x09-\x0D]*$", ""), _SPACE)
-    words = F.array_distinct(F.filter(F.transform(F.concat(before, after), F.lower), lambda w: w.rlike(r"^\p{L}{3,}$")))
-    return (
-        near.select("entity", words.alias("words"))
-        .distinct()
-        .select("entity", F.explode("words").alias("term"))
-        .groupBy("entity", "term")
-        .agg(F.count("*").alias("contexts"))
-        .where(F.col("contexts") >= LEAST_CONTEXTS)
-    )
+def _terms(text: Column) -> Column:
+    """The different words of a text that can become terms, in lower case."""
+    return F.array_distinct(F.filter(F.split(F.lower(text), _SPACE), lambda w: w.rlike(r"^\p{L}{3,}$")))
 
 
-def revealing_terms(docs: DataFrame, found: DataFrame, threshold: float = DISCLOSURE) -> DataFrame:
+def revealing_terms(docs: DataFrame, threshold: float = DISCLOSURE) -> DataFrame:
     """(entity, term) for terms whose disclosure of the entity reaches ``threshold``.
 
-    A term must stand near the entity in at least three different
-    surroundings, so copies of one passage prove nothing.
+    All counts are of different whole texts, so copies prove nothing, and a
+    term must share at least three of them with the entity.  Entities
+    themselves are no terms.
     """
-    pairs = _pairs(found).checkpoint()
+    texts = with_spans(docs.select("text").where("text is not null").distinct(), "text", KINDS, "personal")
+    rest = F.when(F.size("personal") > 0, replaced("text", "personal", F.lit(" "))).otherwise(F.col("text"))
+    holding = (
+        texts.where(F.size("personal") > 0)
+        .select(F.array_distinct(F.transform("personal", _entity)).alias("entities"), _terms(rest).alias("terms"))
+        .checkpoint()
+    )
+    held = holding.select(F.explode("entities").alias("entity"), "terms")
+    entities = held.groupBy("entity").agg(F.count("*").alias("with_entity")).where(F.col("with_entity") >= LEAST_TEXTS).checkpoint()
+    pairs = (
+        held.join(broadcast_small(entities, entities.count()), "entity")
+        .select("entity", "with_entity", F.explode("terms").alias("term"))
+        .groupBy("entity", "with_entity", "term")
+        .agg(F.count("*").alias("both"))
+        .where(F.col("both") >= LEAST_TEXTS)
+        .checkpoint()
+    )
     n_pairs = pairs.count()
     if not n_pairs:
         return pairs.select("entity", "term")
-    words = F.explode(F.array_distinct(F.split(F.lower("text"), _SPACE))).alias("term")
     spread = (
-        docs.select(words).join(broadcast_small(pairs.select("term").distinct(), n_pairs), "term", "left_semi")
+        texts.select(F.explode(_terms(rest)).alias("term"))
+        .join(broadcast_small(pairs.select("term").distinct(), n_pairs), "term", "left_semi")
         .groupBy("term").agg(F.count("*").alias("with_term"))
     )
-    held = found.select(F.explode(F.array_distinct(F.transform("personal", _entity))).alias("entity"))
-    entities = (
-        held.join(broadcast_small(pairs.select("entity").distinct(), n_pairs), "entity", "left_semi")
-        .groupBy("entity").agg(F.count("*").alias("with_entity"))
-    )
-    total = F.lit(float(docs.count()))
-    both = F.least("contexts", "with_term", "with_entity")
-    mutual = F.log(both * total / (F.col("with_term") * F.col("with_entity")))
+    total = F.lit(float(docs.select("text").where("text is not null").distinct().count()))
+    mutual = F.log(F.col("both") * total / (F.col("with_term") * F.col("with_entity")))
     whole = F.log(total / F.col("with_entity"))
-    return (
-        pairs.join(spread, "term").join(entities, "entity")
-        .where((whole > 0) & (mutual >= threshold * whole))
-        .select("entity", "term")
-    )
+    return pairs.join(spread, "term").where((whole > 0) & (mutual >= threshold * whole)).select("entity", "term")
 
 
 def with_personal_data(docs: DataFrame, threshold: float = DISCLOSURE) -> DataFrame:
@@ -128,7 +116,7 @@ def with_personal_data(docs: DataFrame, threshold: float = DISCLOSURE) -> DataFr
     ensure_checkpoint_dir(docs.sparkSession)
     found = with_spans(docs.drop("personal"), "text", KINDS, "personal")
     holding = found.where(F.size("personal") > 0)
-    revealing = revealing_terms(docs, holding, threshold).checkpoint()
+    revealing = revealing_terms(docs, threshold).checkpoint()
     n_revealing = revealing.count()
     if not n_revealing:
         return found

@@ -69,14 +69,15 @@ def count_of(spans: str, kind: str) -> Column:
     return F.size(F.filter(spans, lambda s: s["kind"] == kind)).cast("long")
 
 
-def replaced(text: str, spans: str) -> Column:
-    """The text with each span replaced by its kind in brackets; of overlapping spans the first counts."""
+def replaced(text: str, spans: str, by: Column | None = None) -> Column:
+    """The text with each span replaced ``by`` a string, or its kind in brackets; of overlapping spans the first counts."""
 
     def step(state: Column, span: Column) -> Column:
         kept = F.substring(F.col(text), state["at"] + 1, span["start"] - state["at"])
+        mark = F.concat(F.lit("["), span["kind"], F.lit("]")) if by is None else by
         more = F.struct(
             span["end"].alias("at"),
-            F.concat(state["parts"], F.array(F.concat(kept, F.lit("["), span["kind"], F.lit("]")))).alias("parts"),
+            F.concat(state["parts"], F.array(F.concat(kept, mark))).alias("parts"),
         )
         return F.when(span["start"] < state["at"], state).otherwise(more)
 
