@@ -14,7 +14,6 @@ suspects more and more single lines, and more of them are counted.
 
 from __future__ import annotations
 
-import hashlib
 import zlib
 from collections.abc import Iterable, Iterator
 
@@ -153,7 +152,8 @@ def repeated_lines(
     held = docs.select(
         F.col(id_column).alias("id"), F.xxhash64(text_column).alias("text_key"), F.explode(suspected(text_column)).alias("line")
     ).checkpoint()
-    common = held.groupBy("line").agg(F.count("*").alias("n"), F.max("id").alias("last")).where(F.col("n") >= least)
+    # Written, so that the join below is free to broadcast it or to split the rows of a very common line.
+    common = held.groupBy("line").agg(F.count("*").alias("n"), F.max("id").alias("last")).where(F.col("n") >= least).checkpoint()
     return (
         held.join(common, "line")
         .where(~F.col("id").eqNullSafe(F.col("last")))
