@@ -98,6 +98,22 @@ def block_edges(blocks: DataFrame) -> DataFrame:
     )
 
 
+def reachable(start: DataFrame, edges: DataFrame) -> DataFrame:
+    """Distinct CIDs among ``start`` (cid) and whatever they reach over ``edges`` (parent, child).
+
+    All start points share one visited set, so a block below many roots is
+    visited once.  Use ``closure`` to know which root reaches what.
+    """
+    edges = edges.select("parent", "child").distinct().checkpoint()
+    frontier = start.select("cid").distinct().checkpoint()
+    seen = frontier
+    while not frontier.isEmpty():
+        found = frontier.join(edges, frontier["cid"] == edges["parent"]).select(F.col("child").alias("cid")).distinct()
+        frontier = found.join(seen, "cid", "left_anti").checkpoint()
+        seen = seen.unionByName(frontier)
+    return seen
+
+
 def closure(roots: DataFrame, blocks: DataFrame) -> DataFrame:
     """Distinct blocks reachable from each root, with the fewest links to reach them.
 

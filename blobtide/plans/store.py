@@ -9,7 +9,8 @@ first rewrites a table.
   stage them, and then overwrite only those partitions (dynamic partition
   overwrite), so a merge never reads and writes the same files in one plan.
 * ``dag_blocks``, ``pins``, ``outbox`` and ``quarantine`` are append-only:
-  the seed table plus appended parts.
+  the seed table plus appended parts.  To shrink one, a new version is written
+  beside it, which then takes the place of seed and parts.
 * ``progress_cursors`` and ``roots`` are small (a few rows per network)
   and are rewritten whole through a staged copy.
 """
@@ -49,10 +50,18 @@ class Store:
 
     # ------------------------------------------------------------------ paths
     def _path(self, name: str) -> str:
-        return os.path.join(self.folder, name)
+        version = self._version(name)
+        return os.path.join(self.folder, f"_versions/{name}/{version}" if version else name)
+
+    def _version(self, name: str) -> int:
+        """Number of the newest version of an append-only table; 0 if it was never superseded."""
+        fs, at = self._file_system(os.path.join(self.folder, "_versions", name))
+        if name not in APPEND_ONLY or not fs.exists(at):
+            return 0
+        return max((int(entry.getPath().getName()) for entry in fs.listStatus(at)), default=0)
 
     def _seed_path(self, name: str) -> str | None:
-        if self.seed is None:
+        if self.seed is None or self._version(name):
             return None
         p = os.path.join(self.seed, f"{name}.parquet")
         return p if self._exists(p) else None
@@ -144,6 +153,19 @@ class Store:
     def append(self, name: str, df: DataFrame) -> None:
         df.write.mode("append").parquet(self._path(name))
 
+    def supersede(self, name: str, df: DataFrame) -> None:
+        """Let ``df`` take the place of an append-only table, seed included.
+
+        It is written aside first, and one rename makes it current.  The former
+        files stay for jobs that still read them, until the store's owner removes them.
+        """
+        stage = self._staging(name)
+        df.write.parquet(stage)
+        fs, target = self._file_system(os.path.join(self.folder, "_versions", name, str(self._version(name) + 1)))
+        fs.mkdirs(target.getParent())
+        if not fs.rename(self._file_system(stage)[1], target):
+            raise RuntimeError(f"{target} could not be put in place")
+
     def replace(self, name: str, df: DataFrame) -> None:
         """Rewrite a table whole, through a staged copy.
 
