@@ -73,3 +73,19 @@ def last_per_key(df: DataFrame, key: Sequence[str], order: Sequence) -> DataFram
     )
     best = df.groupBy(*key).agg(F.max(packed).alias("_best"))
     return best.select(*key, *[F.col(f"_best.{c}").alias(c) for c in rest])
+
+
+def with_stored_row(fresh: DataFrame, stored: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """Add ``stored``: the ``fields`` of each fresh blob's row in the catalog, or null.
+
+    That is the row of the same occurrence (network, epoch, slot, blob_index,
+    commitment); only where there is none, the epoch's first row with the
+    same commitment.
+    """
+    same = ["network", "epoch", "commitment"]
+    occurrence = [*same, "slot", "blob_index"]
+    rows = stored.select(*occurrence, F.struct(*fields).alias("row"))
+    exact = rows.groupBy(*occurrence).agg(F.min("row").alias("exact"))
+    first = rows.groupBy(*same).agg(F.min(F.struct("slot", "blob_index", "row")).alias("first"))
+    joined = fresh.join(exact, occurrence, "left").join(first, same, "left")
+    return joined.withColumn("stored", F.coalesce("exact", "first.row")).drop("exact", "first")

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from blobtide.operators import catalog, merge, nodes
 from blobtide.plans import dag
 from blobtide.plans.store import Store, open_store
-from blobtide.session import Tables
+from blobtide.session import Tables, new_run_dir
 from blobtide.sources import landed
 
 KEYS = ["network", "epoch"]
@@ -79,8 +79,7 @@ def landed_epoch_roots(spark: SparkSession, base: str) -> DataFrame:
     """
     t = Tables(spark, base)
     ix = index_epochs(
-        t.sidecar_responses, t.chain_params, None,
-        landed.execution_payloads(t.beacon_blocks), landed.blob_tx_index(t.exec_blocks),
+        t.sidecar_responses, t.chain_params, None, t.beacon_blocks, t.exec_blocks, keep_payloads=False
     )
     return ix.epochs.select(
         "network", "epoch", F.col("blob_count").cast("int"), "size_bytes", "index_type", "cid"
@@ -126,9 +125,7 @@ def blob_tx_index(spark: SparkSession, base: str) -> DataFrame:
 def tx_enrich(spark: SparkSession, base: str) -> DataFrame:
     t = Tables(spark, base)
     s = landed.sidecar_scan(t.sidecar_responses, t.chain_params, keep_payload=False)
-    e = landed.tx_enrich(
-        s, landed.execution_payloads(t.beacon_blocks), landed.blob_tx_index(t.exec_blocks)
-    )
+    e = landed.enriched_from(s.checkpoint(), t.beacon_blocks, t.exec_blocks)
     return e.select("network", "slot", "blob_index", "commitment", "enriched", "tx_hash", "block_number", "block_hash")
 
 
@@ -173,31 +170,33 @@ class Indexed:
     blobs: DataFrame       # one row per blob occurrence with its CIDs and node bytes
     epochs: DataFrame      # network, epoch, cid, blob_count, size_bytes, node_hex, children
     shards: DataFrame      # shard nodes of sharded epochs
-    payloads: DataFrame    # cid, data of the distinct payloads of these epochs
+    payloads: DataFrame | None  # cid, data of the distinct payloads of these epochs
 
 
 def index_epochs(
     responses: DataFrame,
     params: DataFrame,
     requested: DataFrame | None = None,
-    payloads: DataFrame | None = None,
-    tx_index: DataFrame | None = None,
+    beacon_blocks: DataFrame | None = None,
+    exec_blocks: DataFrame | None = None,
     threshold: int = nodes.DEFAULT_THRESHOLD,
-    tx_fields: DataFrame | None = None,
+    stored: DataFrame | None = None,
+    keep_payloads: bool = True,
 ) -> Indexed:
     """Blobs and nodes of every requested epoch whose fetch status is 'ok'.
 
-    With ``payloads`` and ``tx_index`` the blobs are enriched; with
-    ``tx_fields`` (network, epoch, commitment, tx_hash, block_number,
-    block_hash) the given transaction fields are used for matching blobs
-    instead.  Otherwise blobs are unenriched.  Zero-blob 'ok' epochs get an
-    empty epoch node.
+    With ``beacon_blocks`` and ``exec_blocks`` the blobs are enriched; with
+    ``stored`` (blob rows) they keep the transaction fields of their catalog
+    rows instead.  Otherwise blobs are unenriched.  Zero-blob 'ok' epochs get an
+    empty epoch node.  Without ``keep_payloads`` the result has no payloads.
     """
-    # Only the replies that count are parsed.  Their narrow per-sidecar rows are
-    # checkpointed for every later step; payloads are read again only where
-    # blocks are written.
+    # Only the replies that count are parsed, and only once: the parsed rows are
+    # written as a table, of which most steps read the narrow columns alone.
     replies = landed.replies_to_parse(responses, params, requested)
-    parsed = landed.parse_sidecars(replies, params).checkpoint()
+    folder = new_run_dir(responses.sparkSession, "sidecars")
+    landed.parse_sidecars(replies, params, keep_payloads).drop("blob_hex").write.parquet(folder)
+    written = responses.sparkSession.read.parquet(folder)
+    parsed = written.drop("data")
     # A commitment that is not hex cannot be hashed, so it fails its epoch too.
     strict = parsed.withColumn("bad_payload", ~F.col("valid"))
     status = landed.epoch_fetch_status(responses, params, requested, strict)
@@ -209,20 +208,16 @@ def index_epochs(
         .join(winners, ["network", "slot", "request_id"], "left_semi")
     )
     narrow = fetched
-    if payloads is not None and tx_index is not None:
-        enriched = landed.tx_enrich(narrow, payloads, tx_index)
-    elif tx_fields is not None:
-        tf = tx_fields.select(
-            "network", "epoch", "commitment",
-            F.col("tx_hash").alias("s_tx"), F.col("block_number").alias("s_bn"), F.col("block_hash").alias("s_bh"),
-        )
+    if beacon_blocks is not None and exec_blocks is not None:
+        enriched = landed.enriched_from(narrow.checkpoint(), beacon_blocks, exec_blocks)
+    elif stored is not None:
         enriched = (
-            narrow.join(tf, ["network", "epoch", "commitment"], "left")
-            .withColumn("tx_hash", F.coalesce("s_tx", F.lit("")))
-            .withColumn("block_number", F.coalesce("s_bn", F.lit(0)).cast("long"))
-            .withColumn("block_hash", F.coalesce("s_bh", F.col("block_root")))
-            .withColumn("enriched", F.col("s_tx").isNotNull())
-            .drop("s_tx", "s_bn", "s_bh")
+            merge.with_stored_row(narrow, stored, ["tx_hash", "block_number", "block_hash"])
+            .withColumn("tx_hash", F.coalesce("stored.tx_hash", F.lit("")))
+            .withColumn("block_number", F.coalesce("stored.block_number", F.lit(0)).cast("long"))
+            .withColumn("block_hash", F.coalesce("stored.block_hash", F.col("block_root")))
+            .withColumn("enriched", F.col("stored").isNotNull())
+            .drop("stored")
         )
     else:
         enriched = (
@@ -241,12 +236,13 @@ def index_epochs(
     )
     cols = ["network", "epoch", "cid", "blob_count", "size_bytes", "index_type", "node_hex", "node_size", "children"]
     epochs = built.select(*cols).unionByName(empties.select(*cols))
+    if not keep_payloads:
+        return Indexed(status, blobs, epochs, shards, None)
     # Payloads of the fetched blobs, matched by CID once each is down to one
     # row: a payload that repeats is reduced before it is shuffled.
     needed = fetched.select(F.col("data_cid").alias("cid")).where(F.col("cid").isNotNull()).distinct()
     payload_rows = (
-        landed.parse_sidecars(replies, params, keep_payload=True)
-        .where(F.col("data").isNotNull())
+        written.where(F.col("data").isNotNull())
         .select(F.col("data_cid").alias("cid"), "data")
         .dropDuplicates(["cid"])
         .join(needed, "cid", "left_semi")
@@ -426,10 +422,7 @@ def plan_backfill(
     to_fetch = classified.where(~F.col("has_epoch") & ~F.col("has_blobs")).select(*KEYS)
     to_rebuild = classified.where(~F.col("has_epoch") & F.col("has_blobs")).select(*KEYS)
 
-    ix = index_epochs(
-        responses, params, to_fetch,
-        landed.execution_payloads(beacon_blocks), landed.blob_tx_index(exec_blocks), threshold,
-    )
+    ix = index_epochs(responses, params, to_fetch, beacon_blocks, exec_blocks, threshold)
     rebuilt_rows = dag.valid_meta_epochs(blobs_now.join(to_rebuild, KEYS, "left_semi"))
     rebuilt, rebuilt_shards = nodes.epoch_nodes_from_occurrences(rebuilt_rows, params, threshold)
     cols = ["network", "epoch", "cid", "blob_count", "size_bytes", "node_hex", "children"]

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from blobtide.operators import audit, merge, nodes
 from blobtide.plans import dag, graph
 from blobtide.plans.ingest import (
+    BLOB_KEY,
     blob_catalog_rows,
     dag_blocks_of,
     epoch_catalog_rows,
@@ -91,44 +92,26 @@ def pending_epochs(
 # Re-fetch and compare
 
 
-def stored_tx_fields(blobs: DataFrame) -> DataFrame:
-    """Transaction fields per (network, epoch, commitment), from the first occurrence where there are several."""
-    fields = blobs.select(*KEYS, "commitment", "slot", "blob_index", "tx_hash", "block_number", "block_hash")
-    return merge.one_per_key(fields, [*KEYS, "commitment"], ["slot", "blob_index"]).drop("slot", "blob_index")
-
-
-def fresh_blobs(responses: DataFrame, params: DataFrame, blobs: DataFrame, requested: DataFrame):
+def fresh_blobs(responses: DataFrame, params: DataFrame, blobs: DataFrame, requested: DataFrame, keep_payloads: bool = False):
     """Re-read sidecars of requested epochs, keeping the stored transaction fields.
 
     Returns the ``Indexed`` build of the epochs whose fetch is complete.
     """
-    return index_epochs(responses, params, requested, tx_fields=stored_tx_fields(blobs))
+    return index_epochs(responses, params, requested, stored=blobs, keep_payloads=keep_payloads)
 
 
 def diff_reasons(fresh: DataFrame, blobs: DataFrame) -> DataFrame:
     """One row per (fresh blob, reason): missing, data_cid, meta_cid.
 
-    Fresh blobs match catalog rows on commitment within the same network
-    and epoch, and agree if any such row has their CID; catalog-only rows are
-    not flagged.
+    Each fresh blob is compared with its own catalog row (see
+    ``merge.with_stored_row``); catalog-only rows are not flagged.
     """
-    stored = blobs.groupBy(*KEYS, "commitment").agg(
-        F.collect_set("data_cid").alias("s_data"), F.collect_set("meta_cid").alias("s_meta"), F.lit(True).alias("s_hit"),
+    own = fresh.select(*KEYS, "commitment", "slot", "blob_index", "data_cid", "meta_cid")
+    differs = [F.when(~F.col(f"stored.{c}").eqNullSafe(F.col(c)), F.lit(c)) for c in ("data_cid", "meta_cid")]
+    reasons = F.when(F.col("stored").isNull(), F.array(F.lit("missing"))).otherwise(F.array_compact(F.array(*differs)))
+    return merge.with_stored_row(own, blobs, ["data_cid", "meta_cid"]).select(
+        *KEYS, "commitment", "slot", "blob_index", F.explode(reasons).alias("reason")
     )
-    j = fresh.select(*KEYS, "commitment", "slot", "blob_index", "data_cid", "meta_cid").join(
-        stored, [*KEYS, "commitment"], "left"
-    )
-    hit = F.coalesce(F.col("s_hit"), F.lit(False))
-    reasons = F.when(~hit, F.array(F.lit("missing"))).otherwise(
-        F.filter(
-            F.array(
-                F.when(~F.array_contains("s_data", F.col("data_cid")), F.lit("data_cid")),
-                F.when(~F.array_contains("s_meta", F.col("meta_cid")), F.lit("meta_cid")),
-            ),
-            lambda r: r.isNotNull(),
-        )
-    )
-    return j.select(*KEYS, "commitment", "slot", "blob_index", F.explode(reasons).alias("reason"))
 
 
 def epochs_with_blobs(blobs: DataFrame, network: str | None, lo: int | None, hi: int | None) -> DataFrame:
@@ -159,10 +142,14 @@ def refetch_and_heal_into(
     hi: int | None = None,
     threshold: int = nodes.DEFAULT_THRESHOLD,
 ) -> DataFrame:
-    """Re-read cataloged epochs, compare, and heal blocks, epoch rows and differing blob rows."""
+    """Re-read cataloged epochs, compare, and heal blocks, epoch rows and the blob rows of epochs that differ.
+
+    Each fresh blob of such an epoch gets a row of its own, also where a
+    commitment repeats, so a second run finds no difference.
+    """
     blobs = store.read("blob_rows")
     requested = epochs_with_blobs(blobs, network, lo, hi).checkpoint()
-    ix = fresh_blobs(responses, params, blobs, requested)
+    ix = fresh_blobs(responses, params, blobs, requested, keep_payloads=True)
     diffs = diff_reasons(ix.blobs, blobs).checkpoint()
     per_epoch = diffs.groupBy(*KEYS).agg(F.count("*").alias("diff_count"))
     fresh_epochs = ix.epochs.where(F.col("blob_count") > 0).select(*KEYS, "cid", "blob_count", "size_bytes")
@@ -181,13 +168,10 @@ def refetch_and_heal_into(
     )
     # 1. payload, metadata, shard and epoch blocks of the successful re-reads
     dag.store_new_blocks(store, dag_blocks_of(ix))
-    # 2. blob rows where a difference was found: rows that the epoch lacks are
-    # inserted by occurrence, the others replace the epoch's row of the commitment
-    occurrence = [*KEYS, "slot", "blob_index", "commitment"]
-    for lacking, key in ((True, occurrence), (False, [*KEYS, "commitment"])):
-        which = diffs.where((F.col("reason") == "missing") == F.lit(lacking)).select(*occurrence).distinct()
-        changed = merge.one_per_key(ix.blobs.join(which, occurrence, "left_semi"), key, ["slot", "blob_index", "meta_cid"])
-        upsert_blob_rows(store, blob_catalog_rows(changed, params).checkpoint(), key)
+    # 2. all blob rows of epochs with a difference, by occurrence
+    healed = result.where(F.col("outcome") == "healed").select(*KEYS)
+    changed = merge.one_per_key(ix.blobs.join(healed, KEYS, "left_semi"), BLOB_KEY, ["meta_cid"])
+    upsert_blob_rows(store, blob_catalog_rows(changed, params).checkpoint())
     # 3. epoch rows of every epoch re-read successfully
     rows = result.where(F.col("outcome") != "fetch_failed").select(*KEYS, "cid", "blob_count", "size_bytes")
     upsert_epoch_rows(store, epoch_catalog_rows(rows, params).checkpoint())

@@ -41,6 +41,15 @@ EXEC_BODY = (
 BROADCAST_REPLIES = 100_000
 
 
+def only_named(rows: DataFrame, names: DataFrame, keys: list[str]) -> DataFrame:
+    """Rows whose ``keys`` are among ``names``, found before their bodies are read on.
+
+    Up to ``BROADCAST_REPLIES`` names are broadcast; more are joined.
+    """
+    names = names.select(*keys).distinct().checkpoint()
+    return rows.join(F.broadcast(names) if names.count() <= BROADCAST_REPLIES else names, keys, "left_semi")
+
+
 def strip_0x(col: Column) -> Column:
     """Text after one leading '0x' (text without it is unchanged)."""
     return F.when(col.startswith("0x"), col.substr(F.lit(3), F.length(col))).otherwise(col)
@@ -208,6 +217,20 @@ def requested_epochs(
     return with_epoch(df.select("network", "slot"), params).select("network", "epoch").distinct()
 
 
+def answered_slots(responses: DataFrame, params: DataFrame, requested: DataFrame | None = None) -> DataFrame:
+    """Per requested epoch: slots_per_epoch, slots_seen, slots_ok (latest reply 200 or 404) and missed_slots (404)."""
+    if requested is None:
+        requested = requested_epochs(responses, params)
+    slots = with_epoch(slot_winners(responses), params).groupBy("network", "epoch").agg(
+        F.count("*").alias("slots_seen"),
+        F.count_if(F.col("status").isin(200, 404)).alias("slots_ok"),
+        F.count_if(F.col("status") == 404).cast("int").alias("missed_slots"),
+    )
+    p = F.broadcast(params.select("network", "slots_per_epoch"))
+    epochs = requested.select("network", "epoch").distinct().join(p, "network")
+    return epochs.join(slots, ["network", "epoch"], "left").fillna(0, ["slots_seen", "slots_ok", "missed_slots"])
+
+
 def epoch_fetch_status(
     responses: DataFrame,
     params: DataFrame,
@@ -222,14 +245,8 @@ def epoch_fetch_status(
     missed_slots counts latest 404s; blob_count counts sidecars (0 unless ok).
     ``parsed`` reuses sidecars already parsed by ``parse_sidecars``.
     """
-    if requested is None:
-        requested = requested_epochs(responses, params)
+    answered = answered_slots(responses, params, requested)
     winners = with_epoch(slot_winners(responses), params)
-    slots = winners.groupBy("network", "epoch").agg(
-        F.count("*").alias("slots_seen"),
-        F.count_if(F.col("status").isin(200, 404)).alias("slots_ok"),
-        F.count_if(F.col("status") == 404).cast("int").alias("missed_slots"),
-    )
     if parsed is None:
         parsed = parse_sidecars(responses, params)
     blobs = (
@@ -241,15 +258,9 @@ def epoch_fetch_status(
             F.bool_or("bad_payload").alias("bad"),
         )
     )
-    p = F.broadcast(params.select("network", "slots_per_epoch"))
-    j = (
-        requested.select("network", "epoch").distinct()
-        .join(p, "network")
-        .join(slots, ["network", "epoch"], "left")
-        .join(blobs, ["network", "epoch"], "left")
-    )
+    j = answered.join(blobs, ["network", "epoch"], "left")
     status = (
-        F.when(F.coalesce("slots_seen", F.lit(0)) < F.col("slots_per_epoch"), "missing_slot")
+        F.when(F.col("slots_seen") < F.col("slots_per_epoch"), "missing_slot")
         .when(F.col("slots_ok") < F.col("slots_seen"), "error")
         .when(F.coalesce("bad", F.lit(False)), "bad_payload")
         .otherwise("ok")
@@ -273,8 +284,9 @@ def winning_sidecars(responses: DataFrame, params: DataFrame, keep_payload: bool
 
 def sidecar_scan(responses: DataFrame, params: DataFrame, requested: DataFrame | None = None, keep_payload: bool = True) -> DataFrame:
     """Sidecars of epochs whose every slot has a latest 200 or 404 response."""
-    status = epoch_fetch_status(responses, params, requested)
-    usable = status.where(F.col("status").isin("ok", "bad_payload")).select("network", "epoch")
+    # Whether an epoch is complete shows without its bodies, so each is parsed once.
+    answered = answered_slots(responses, params, requested)
+    usable = answered.where("slots_seen >= slots_per_epoch and slots_ok = slots_seen").select("network", "epoch")
     return winning_sidecars(responses, params, keep_payload).join(usable, ["network", "epoch"], "left_semi")
 
 
@@ -327,6 +339,13 @@ def blob_tx_index(exec_blocks: DataFrame) -> DataFrame:
     )
 
 
+def enriched_from(blobs: DataFrame, beacon_blocks: DataFrame, exec_blocks: DataFrame) -> DataFrame:
+    """``tx_enrich`` from landed replies, of which only those of the blobs' own blocks are parsed."""
+    payloads = execution_payloads(only_named(beacon_blocks, blobs, ["network", "block_root"])).checkpoint()
+    named = payloads.where("has_payload").select("network", "block_hash")
+    return tx_enrich(blobs, payloads, blob_tx_index(only_named(exec_blocks, named, ["network", "block_hash"])))
+
+
 def tx_enrich(blobs: DataFrame, payloads: DataFrame, tx_index: DataFrame) -> DataFrame:
     """Attach transaction fields to blobs, all or nothing per blob.
 

@@ -54,9 +54,11 @@ def test_healing_leaves_no_difference(spark):
     assert out.where("outcome = 'healed'").count() > 0
     blobs = store.read("blob_rows")
     fresh = maintain.fresh_blobs(t.sidecar_responses, t.chain_params, blobs, blobs.select(*KEYS).distinct()).blobs
-    repeated = fresh.groupBy(*KEYS, "commitment").count().where("count > 1")
-    left = maintain.diff_reasons(fresh, blobs).join(repeated, [*KEYS, "commitment"], "left_anti")
-    assert left.count() == 0
+    assert fresh.groupBy(*KEYS, "commitment").count().where("count > 1").count() > 0
+    assert maintain.diff_reasons(fresh, blobs).count() == 0
+    rows = blobs.count()
+    again = maintain.refetch_and_heal_into(store, t.sidecar_responses, t.chain_params)
+    assert again.where("outcome = 'healed'").count() == 0 and store.read("blob_rows").count() == rows
 
 
 def test_an_interrupted_push_batch_replays_to_the_same_receipts(spark, monkeypatch):
