@@ -1,18 +1,23 @@
 """Benchmark passages in training text, found by SimHash windows.
 
-Each benchmark item is covered by consecutive short windows, and each of them and
-each run of as many words in a document gets a 64-bit SimHash.  The windows are so
-many that changes which leave an item above the threshold leave one of them whole
-(see ``window_size``).  A multi-index of four 16-bit blocks finds every item fingerprint
-within eleven bits of a window's: of eleven differing bits the least affected
-block has two at most, and the item is listed there under all values that
-near.  The Jaccard similarity of the word shingles then decides.  Items are the stated query set and go to every task, in blocks
+Each run of as many words as a benchmark item has, rounded down to one of a
+few sizes, gets a 64-bit SimHash, in the items (at both ends) and at every
+word of a document.  Items above ``LONGEST`` words are covered by several such windows:
+changes in one stretch then leave others whole.  A multi-index of four 16-bit
+blocks finds every item fingerprint within eleven bits of a window's: of eleven
+differing bits the least affected block has two at most, and the item is
+listed there under all values that near.
+
+The similarity of the word shingles then decides.  A shingle counts the less,
+the more different items hold it, so a phrase that many questions begin
+with proves little.  Items are the stated query set and go to every task, in blocks
 of a fixed number of items; documents are never shuffled.
 """
 
 from __future__ import annotations
 
-from itertools import batched, combinations
+from collections import Counter
+from itertools import batched, chain, combinations
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +29,9 @@ from blobtide.llm.words import Words, find_words, text_slices, window_codes
 RADIUS = 11
 BLOCKS = 4
 ITEMS_AT_ONCE = 20_000
-LONGEST = 8
+LONGEST = 64
+#: Sizes of windows: all up to sixteen words, then about a seventh more each time.
+SIZES = np.array([*range(1, 17), 18, 21, 24, 28, 32, 37, 43, 49, 56, LONGEST])
 _ONES = np.uint64(0x0101010101010101)
 #: Byte k of entry b is bit k of b, so sums of entries count set bits side by side.
 _SPREAD = np.array([sum((b >> k & 1) << 8 * k for k in range(8)) for b in range(256)], dtype=np.uint64)
@@ -32,17 +39,10 @@ _SPREAD = np.array([sum((b >> k & 1) << 8 * k for k in range(8)) for b in range(
 _NEAR = np.array([sum(1 << b for b in bits) for n in range(RADIUS // BLOCKS + 1) for bits in combinations(range(16), n)])
 
 
-def window_size(n_words: int, size: int, threshold: float) -> int:
-    """Words in each window of an item, so that one window stays whole in every run of as many words above the threshold.
-
-    Such a run lacks at most a share (1 - threshold) / (1 + threshold) of the
-    item's shingles.  A change at either end of the item takes one shingle at
-    least, and further in two changed windows take six.  So no copy is missed,
-    unless the item repeats its own shingles or the text ends within the copy.
-    """
-    lost = int((1 - threshold) / (1 + threshold) * max(1, n_words - size + 1) + 1e-9)
-    changed = lost if lost < 2 else 2 + (lost - 2) // 3
-    return max(1, min(LONGEST, n_words // (changed + 1)))
+def window_places(n_words: int) -> tuple[int, list[int]]:
+    """Size of an item's windows, and the words at which they begin."""
+    size = int(SIZES[np.searchsorted(SIZES, n_words, "right") - 1])
+    return size, sorted({*range(0, n_words - size + 1, size), n_words - size})
 
 
 def bit_counts(codes: np.ndarray) -> np.ndarray:
@@ -126,13 +126,17 @@ class Passages:
             for r in range(part.rows):
                 self.items[part.first + r] = words.code[words.at[r] : words.at[r + 1]].copy()
         self.lengths = np.array([len(codes) for codes in self.items])
-        self.shingles = [_shingles(codes, self.size) if len(codes) else set() for codes in self.items]
+        shingles = [_shingles(codes, self.size) if len(codes) else set() for codes in self.items]
+        # An item that is listed several times counts once.
+        different = {codes.tobytes(): held for codes, held in zip(self.items, shingles, strict=True)}
+        holders = Counter(chain.from_iterable(different.values()))
+        self.weights = [{code: 1 / holders[code] for code in held} for held in shingles]
+        self.totals = [sum(weights.values()) for weights in self.weights]
         by_size: dict[int, list[tuple[int, int, np.uint64]]] = {}
         for i, codes in enumerate(self.items):
             if len(codes):
-                size = window_size(len(codes), self.size, self.threshold)
+                size, places = window_places(len(codes))
                 prints = fingerprints(bit_counts(codes), size)
-                places = sorted({*range(0, len(prints), size), len(prints) - 1})
                 by_size.setdefault(size, []).extend((i, place, prints[place]) for place in places)
         self.indexes = []
         for size, parts in sorted(by_size.items()):
@@ -141,10 +145,11 @@ class Passages:
         self.ready = True
 
     def similarity(self, here: set[int], item: int) -> float:
-        """Jaccard similarity of shingles, whatever other items there are."""
-        there = self.shingles[item]
-        common = len(here & there)
-        return common / (len(here) + len(there) - common)
+        """Weighted Jaccard similarity; shingles that the item lacks have the mean weight of its own."""
+        weights, total = self.weights[item], self.totals[item]
+        own = here & weights.keys()
+        foreign = (len(here) - len(own)) * total / len(weights)
+        return sum(map(weights.__getitem__, own)) / (total + foreign)
 
     def find(self, words: Words) -> dict[tuple[int, int], tuple[float, int]]:
         """Best similarity and first word by (row, item), where it reaches the threshold."""
@@ -202,7 +207,8 @@ def passages_found(
     """The benchmark items that a text holds: (item, similarity, first_word), with ids as strings.
 
     A text holds an item if some run of as many words reaches ``threshold``
-    on their five-word shingles; A-Z count as a-z.  An item with fewer words
+    on their weighted five-word shingles; A-Z count as a-z.  Of changed copies at
+    the threshold the fingerprints miss a few in a hundred; unchanged ones are always found.  An item with fewer words
     than a shingle is one shingle.  Items and texts that are null or have no
     words match nothing.  Repeated items are each reported.
     """

@@ -6,10 +6,12 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from blobtide.llm.decontaminate import FingerprintIndex, clean_documents, contaminations
+from blobtide.llm.decontaminate import FingerprintIndex, Passages, clean_documents, contaminations
 from blobtide.llm.near_dups import near_duplicates, needed_matches, without_near_duplicates
+from blobtide.llm.words import find_words, text_slices
 
 SCHEMA = "doc_id long, text string, n_shingles string, kept string"
 
@@ -124,3 +126,45 @@ def test_repeated_items_hide_no_near_copy(spark):
     items = spark.createDataFrame([(i, " ".join(words)) for i in range(3)], "item_id long, text string")
     docs = spark.createDataFrame([(1, " ".join([*words[:20], "other", *words[21:]]))], "doc_id long, text string")
     assert sorted((f.item_id, round(f.similarity, 3)) for f in contaminations(docs, items).collect()) == [(i, 0.756) for i in range(3)]
+
+
+def test_changed_copies_of_items_are_found():
+    """Items of 20 to 400 made-up words; each copy loses one stretch or single words, down to the threshold."""
+    r = random.Random(11)
+    common = ["the", "of", "a", "which", "is", "in"]
+    word = lambda: r.choice(common) if r.random() < 0.4 else f"w{r.randrange(4000)}"
+    texts = [" ".join(word() for _ in range(r.randrange(20, 401))) for _ in range(150)]
+    texts += texts[:10]
+    passages, cases = Passages(texts, 5, 0.75), []
+    passages.prepare()
+    for item, text in enumerate(texts[:150]):
+        words = text.split()
+        least, changed = int((len(words) - 4) * 0.142), list(words)
+        if item % 2:
+            at, size = r.randrange(len(words)), max(1, least - 4)
+            changed[at : at + size] = [f"x{i}" for i in range(min(size, len(words) - at))]
+        else:
+            for at in r.sample(range(len(words)), max(1, least // 5)):
+                changed[at] = f"x{at}"
+        if len(shingles(" ".join(changed)) & shingles(text)) >= 0.75 * len(shingles(" ".join(changed)) | shingles(text)):
+            cases.append((item, " ".join([*(word() for _ in range(300)), *changed, *(word() for _ in range(300))])))
+    assert len(cases) > 100
+    found = 0
+    for item, doc in cases:
+        (part,) = text_slices(pa.array([doc]))
+        hits = {i for _, i in passages.find(find_words(part, lower=True))}
+        assert {texts[i] for i in hits} <= {texts[item]}
+        found += item in hits
+    assert found >= 0.9 * len(cases)
+
+
+def test_phrases_that_many_items_share_weigh_little():
+    items = [f"which of the following statements about the {w} is true {w}1 {w}2 {w}3 {w}4 {w}5" for w in "abcdefgh"]
+    passages = Passages([*items, items[0]], 5, 0.75)
+    passages.prepare()
+    own, total = passages.weights[0], passages.totals[0]
+    assert passages.similarity(set(own), 0) == 1 and passages.similarity(set(own), 8) == 1
+    shared = {code for code, weight in own.items() if weight < 1}
+    assert len(shared) == 3 and all(own[code] == 1 / 8 for code in shared)
+    assert abs(passages.similarity(shared, 0) - 3 / 8 / total) < 1e-9
+    assert abs(passages.similarity({*own, 1, 2}, 0) - 1 / (1 + 2 / len(own))) < 1e-9
