@@ -11,10 +11,12 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from blobtide.llm.words import mix
+from blobtide.session import ensure_checkpoint_dir
 
 ROUNDS = 6
 BUCKET_ROWS = 100_000
@@ -82,6 +84,26 @@ def numbered(rows: DataFrame, column: str, key: list[str], n: int) -> DataFrame:
     )
 
 
+def numbered_in_files(rows: DataFrame, column: str) -> DataFrame | None:
+    """Add gapless row numbers from 0 by file name and position, without a shuffle of the rows.
+
+    None if ``rows`` isn't the whole content of some files, each row once.
+    """
+    try:
+        placed = rows.withColumns({"_file": F.col("_metadata.file_path"), "_at": F.col("_metadata.row_index")})
+        files = placed.groupBy("_file").agg(
+            F.count("*").alias("_n"), F.count_distinct("_at").alias("_different"), (F.max("_at") + 1).alias("_end")
+        ).checkpoint()
+    except AnalysisException:  # no files, or files of a kind that doesn't number its rows
+        return None
+    if not files.where("_n <> _different or _n <> _end").isEmpty():
+        return None
+    before = F.sum("_n").over(Window.orderBy("_name", "_file").rowsBetween(Window.unboundedPreceding, -1))
+    files = files.withColumn("_name", F.substring_index("_file", "/", -1))
+    files = files.select("_file", F.coalesce(before, F.lit(0)).alias("_before"))
+    return placed.join(F.broadcast(files), "_file").withColumn(column, F.col("_before") + F.col("_at")).drop("_file", "_at", "_before")
+
+
 def into_shards(rows: DataFrame, shards: int, key: list[str], seed: int = 0) -> DataFrame:
     """Add ``shard`` (0 to shards-1) and ``slot`` (gapless from 0 in each shard).
 
@@ -92,14 +114,27 @@ def into_shards(rows: DataFrame, shards: int, key: list[str], seed: int = 0) ->
     """
     rows = rows.drop("shard", "slot")
     n = rows.count()
-    with_place = numbered(rows, "_number", key, n).withColumn("_place", permuted("_number", n, seed))
+    return _placed(numbered(rows, "_number", key, n), n, shards, seed)
+
+
+def _placed(rows: DataFrame, n: int, shards: int, seed: int) -> DataFrame:
+    with_place = rows.withColumn("_place", permuted("_number", n, seed))
     return with_place.withColumns(
         {"shard": (F.col("_place") % shards).cast("int"), "slot": F.floor(F.col("_place") / shards).cast("long")}
     ).drop("_number", "_place")
 
 
 def shard_documents(docs: DataFrame, shards: int = 24) -> DataFrame:
-    """All documents with shard and slot; those equal in id and text are interchangeable."""
+    """All documents with shard and slot, in place of input columns of these names.
+
+    Documents read from whole files are numbered where they stand, so texts
+    aren't shuffled, and the same files give the same result.  Others are numbered by id and text; those equal
+    in both are interchangeable.
+    """
+    ensure_checkpoint_dir(docs.sparkSession)
+    in_files = numbered_in_files(docs.drop("shard", "slot"), "_number")
+    if in_files is not None:
+        return _placed(in_files, docs.count(), shards, 0)
     keyed = docs.withColumn("_text", F.xxhash64("text"))
     return into_shards(keyed, shards, ["doc_id", "_text"]).drop("_text")
 

@@ -9,7 +9,7 @@ import numpy as np
 
 from blobtide.llm.mixing import capped_shares, mixed_documents, plan_mix, split_quotas
 from blobtide.llm.quality import fit_votes, good_documents, with_quality
-from blobtide.llm.shards import Permutation, into_shards
+from blobtide.llm.shards import Permutation, into_shards, numbered_in_files, shard_documents
 from blobtide.llm.warc import read_archives, write_archives
 
 
@@ -33,6 +33,20 @@ def test_shards_are_even_and_rerun_alike(spark):
     assert into_shards(table.limit(0), 3, ["doc_id"]).count() == 0
 
 
+def test_documents_in_files_are_sharded_where_they_stand(spark, tmp_path):
+    path = f"{tmp_path}/docs"
+    made = spark.range(0, 500, 1, 7).selectExpr("if(id % 9 = 0, null, id div 2) as doc_id", "'x' as text", "id as shard")
+    made.write.parquet(path)
+    files = spark.read.parquet(path)
+    assert numbered_in_files(files.where("text = 'x' and shard > 3"), "n") is None and numbered_in_files(made, "n") is None
+    assert {r.n for r in numbered_in_files(files, "n").collect()} == set(range(500))
+    for docs in (files, files.where("shard > 3"), made):
+        placed = [(r.shard, r.slot) for r in shard_documents(docs, 7).collect()]
+        n = docs.count()
+        assert sorted(placed) == sorted((i % 7, i // 7) for i in range(n))
+    assert shard_documents(files.limit(0)).count() == 0
+
+
 def test_shares_and_quotas_add_up():
     sizes, weights = np.array([10.0, 1000, 500, 0]), np.array([1.0, 1, 2, 3])
     share = capped_shares(sizes, weights)
