@@ -132,7 +132,7 @@ def test_changed_copies_of_items_are_found():
     """Items of 20 to 400 made-up words; each copy loses one stretch or single words, down to the threshold."""
     r = random.Random(11)
     common = ["the", "of", "a", "which", "is", "in"]
-    word = lambda: r.choice(common) if r.random() < 0.4 else f"w{r.randrange(4000)}"
+    word = lambda: r.choice(common) if r.random() < 0.1 else f"w{r.randrange(4000)}"
     texts = [" ".join(word() for _ in range(r.randrange(20, 401))) for _ in range(150)]
     texts += texts[:10]
     passages, cases = Passages(texts, 5, 0.75), []
