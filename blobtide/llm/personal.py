@@ -19,7 +19,9 @@ from blobtide.session import ensure_checkpoint_dir
 
 LEAST_TEXTS = 3
 DISCLOSURE = 0.9
-_SPACE = r"[\x20\x09-\x0D]+"
+#: A term stands between characters other than these, so punctuation around it does not hide it.
+_LETTERS = r"\p{L}\p{M}\p{N}"
+TERM_LIST_BYTES = 10_000_000
 
 
 def digits(match: Column) -> Column:
@@ -66,7 +68,7 @@ def _entity(span: Column) -> Column:
 
 def _terms(text: Column) -> Column:
     """The different words of a text that can become terms, in lower case."""
-    return F.array_distinct(F.filter(F.split(F.lower(text), _SPACE), lambda w: w.rlike(r"^\p{L}{3,}$")))
+    return F.array_distinct(F.filter(F.split(F.lower(text), f"[^{_LETTERS}]+"), lambda w: w.rlike(r"^\p{L}{3,}$")))
 
 
 def revealing_terms(docs: DataFrame, threshold: float = DISCLOSURE) -> DataFrame:
@@ -114,31 +116,37 @@ def with_personal_data(docs: DataFrame, threshold: float = DISCLOSURE) -> DataFr
     replaced; all others, and repeated rows, pass unchanged.
     """
     ensure_checkpoint_dir(docs.sparkSession)
-    found = with_spans(docs.drop("personal"), "text", KINDS, "personal")
+    kept = [F.col(f"`{c}`") for c in docs.columns if c != "personal"]
+    found = with_spans(docs.select("text", F.struct(*kept).alias("row")), "text", KINDS, "personal")
     holding = found.where(F.size("personal") > 0)
     revealing = revealing_terms(docs, threshold).checkpoint()
     n_revealing = revealing.count()
     if not n_revealing:
-        return found
+        return found.select("row.*", "personal")
     key = F.xxhash64("text")
     terms = (
-        holding.select(key.alias("_key"), F.explode(F.transform("personal", _entity)).alias("entity"))
+        holding.select(key.alias("key"), F.explode(F.transform("personal", _entity)).alias("entity"))
         .join(broadcast_small(revealing, n_revealing), "entity")
-        .groupBy("_key")
-        .agg(F.array_sort(F.collect_set("term")).alias("_terms"))
+        .groupBy("key")
+        .agg(F.array_join(F.array_sort(F.collect_set("term")), "|").alias("terms"))
         .checkpoint()
     )
-    marked = found.withColumn("_key", key).join(broadcast_small(terms, terms.count()), "_key", "left")
-    any_term = F.concat(F.lit(r"(?iu)(?<![^\x20\x09-\x0D])(?:"), F.array_join("_terms", "|"), F.lit(r")(?![^\x20\x09-\x0D])"))
-    more = F.when(F.col("_terms").isNotNull(), spans_of(F.col("text"), any_term, "term", len(KINDS)))
+    n_bytes = terms.agg(F.coalesce(F.sum(F.octet_length("terms") + 16), F.lit(0))).first()[0]
+    marked = found.withColumn("key", key).join(broadcast_small(terms, n_bytes, TERM_LIST_BYTES), "key", "left")
+    any_term = F.concat(F.lit(rf"(?iu)(?<![{_LETTERS}])(?:"), "terms", F.lit(rf")(?![{_LETTERS}])"))
+    more = F.when(F.col("terms").isNotNull(), spans_of(F.col("text"), any_term, "term", len(KINDS)))
     spans = F.array_sort(F.concat("personal", F.coalesce(more, F.array().cast(f"array<{SPAN}>"))))
-    return marked.withColumn("personal", spans).drop("_key", "_terms")
+    return marked.select("row.*", spans.alias("personal"))
 
 
 def sanitised(docs: DataFrame, threshold: float = DISCLOSURE) -> DataFrame:
-    """The documents with personal data and revealing terms generalised to their kind, such as [email]."""
-    marked = with_personal_data(docs, threshold)
-    return marked.withColumn("text", replaced("text", "personal")).select(*[f"`{c}`" for c in docs.columns])
+    """The documents with personal data and revealing terms generalised to their kind, such as [email].
+
+    Null and empty texts stay as they are, and so do repeated rows and all other columns.
+    """
+    rows = docs.select("text", F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("document"))
+    text = replaced("text", "personal")
+    return with_personal_data(rows, threshold).select(F.col("document").withField("text", text).alias("document")).select("document.*")
 
 
 def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blobtide.llm.spans import Kind, count_of, listed, with_spans
+from blobtide.llm.spans import Kind, count_of, in_chunks, listed, once, spans_in
 
 SCOPE = 200
 _VALUE = r"""["']?\x20*[:=]\x20*["']?"""
@@ -36,27 +36,35 @@ IDENTIFIERS, SECRETS, ENDPOINTS = ("access", "login"), ("assign", "hex", "opaque
 
 
 def linked(parts: Column, scope: int = SCOPE) -> Column:
-    """The strong spans, and the weak ones whose complement lies within ``scope`` characters."""
+    """The strong spans, and the weak ones whose complement lies within ``scope`` characters.
 
-    def near(span: Column, kinds: tuple[str, ...]) -> Column:
+    ``parts`` are in order, so each chunk of them is compared with those in its reach alone.
+    """
+
+    def near(span: Column, others: Column, kinds: tuple[str, ...]) -> Column:
         return F.exists(
-            parts,
+            others,
             lambda other: other["kind"].isin(*kinds)
             & ((other["start"] >= span["end"]) | (other["end"] <= span["start"]))
             & (other["start"] <= span["end"] + scope)
             & (other["end"] >= span["start"] - scope),
         )
 
-    def complete(span: Column) -> Column:
+    def complete(span: Column, others: Column) -> Column:
         kind = span["kind"]
         return (
-            F.when(kind == "login", near(span, SECRETS))
-            .when(kind == "opaque", near(span, IDENTIFIERS) | near(span, ENDPOINTS))
-            .when(kind == "endpoint", near(span, IDENTIFIERS) & near(span, SECRETS))
+            F.when(kind == "login", near(span, others, SECRETS))
+            .when(kind == "opaque", near(span, others, IDENTIFIERS) | near(span, others, ENDPOINTS))
+            .when(kind == "endpoint", near(span, others, IDENTIFIERS) & near(span, others, SECRETS))
             .otherwise(True)
         )
 
-    return F.filter(parts, complete)
+    def chunk(some: Column) -> Column:
+        ends = F.struct((some[0]["start"] - scope).alias("low"), (F.array_max(F.transform(some, lambda s: s["end"])) + scope).alias("high"))
+        reach = once(ends, lambda r: F.filter(parts, lambda other: (other["end"] >= r["low"]) & (other["start"] <= r["high"])))
+        return once(reach, lambda others: F.filter(some, lambda span: complete(span, others)))
+
+    return F.flatten(in_chunks(parts, chunk))
 
 
 def with_secrets(docs: DataFrame, text_column: str = "text", column: str = "secrets") -> DataFrame:
@@ -65,8 +73,7 @@ def with_secrets(docs: DataFrame, text_column: str = "text", column: str = "secr
     An input column of the same name is replaced; all others, and repeated
     rows, pass unchanged.
     """
-    parts = with_spans(docs, text_column, STRONG + WEAK, "_parts")
-    return parts.withColumn(column, linked(F.col("_parts"))).drop("_parts")
+    return docs.withColumn(column, once(spans_in(F.col(text_column), STRONG + WEAK), lambda parts: linked(parts)))
 
 
 def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
