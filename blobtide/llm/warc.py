@@ -72,7 +72,10 @@ def records(pages: DataFrame) -> DataFrame:
         .select("digest", "stored")
         .checkpoint()
     )
-    rows = pages.join(broadcast_small(shared, shared.count()), "digest", "left")
+    # Copies are found on narrow rows, then joined to pages by id: no payload, however common, gathers its pages in one task.
+    copies = pages.select("page_id", "digest").join(broadcast_small(shared, shared.count()), "digest")
+    copies = copies.where("page_id < stored").distinct().checkpoint()
+    rows = pages.join(broadcast_small(copies, copies.count()), ["page_id", "digest"], "left")
     again = F.coalesce(F.col("page_id") < F.col("stored"), F.lit(False))
     http = _lines("HTTP/1.1 200 OK", "Content-Type: text/html; charset=utf-8", _header("Content-Length", F.col("bytes")))
     rows = rows.withColumn("_block", F.when(again, http).otherwise(F.concat(http, "html")))

@@ -105,3 +105,11 @@ def test_archives_store_equal_payloads_once(spark, tmp_path):
     assert again.refers_to == "<urn:page:5>" and again.payload is None and again.payload_length == len(page.encode())
     assert again.payload_digest == "sha1:" + hashlib.sha1(page.encode()).hexdigest()
     assert read_archives(spark, path).where("record_type = 'revisit'").count() == 2
+
+
+def test_mix_keeps_columns_of_any_name(spark):
+    rows = [(i, "a b c", "s", i, f"t{i}", "own") for i in range(9)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, key long, target string, mix string")
+    mixed = mixed_documents(docs)
+    assert mixed.columns == docs.columns and sorted(map(tuple, mixed.collect())) == rows
+    assert plan_mix(docs).docs.columns == [*docs.columns[:-1], "mix"]
