@@ -25,7 +25,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blobtide.llm.groups import broadcast_small, components, lowest_reachable, whole_groups
@@ -274,12 +274,9 @@ def near_duplicates(
         .mapInArrow(_linked(size, threshold), "leader long, set_key long")
     )
     roots = components(linked, "leader", "set_key")
-    lowest = (
-        sets.select(F.col("set_key").alias("node"), "lowest")
-        .join(roots, "node")
-        .withColumn("low", F.min("lowest").over(Window.partitionBy("root")))
-        .select(F.col("node").alias("set_key"), "low")
-    )
+    member = sets.select(F.col("set_key").alias("node"), "lowest").join(roots, "node").checkpoint()
+    by_root = member.groupBy("root").agg(F.min("lowest").alias("low")).checkpoint()
+    lowest = member.join(broadcast_small(by_root, by_root.count()), "root").select(F.col("node").alias("set_key"), "low")
     return _result(signed, sets, lowest)
 
 
@@ -300,15 +297,16 @@ def without_near_duplicates(docs: DataFrame) -> DataFrame:
     """One document (doc_id, text, ...) of each component, that with the lowest id, with its own columns.
 
     Of rows that are equal in id and text one stays.  All rows without words
-    stay, since they link with nothing.
+    stay, since they link with nothing.  Null ids are ids like others.
     """
     key = F.struct("doc_id", F.xxhash64("text").alias("text_key"))
     groups = near_duplicates(docs.select(key.alias("key"), "text"), "key").checkpoint()
     repeated = groups.where("kept and n_shingles > 0").groupBy("id").count().where("count > 1").select("id")
     gone = groups.where("not kept").select("id").union(repeated).distinct().checkpoint()
-    n_gone, same = gone.count(), F.col("id") == key
-    stay = docs.join(broadcast_small(gone, n_gone), same, "left_anti")
-    again = docs.join(broadcast_small(repeated, n_gone), same, "left_semi").dropDuplicates(["doc_id", "text"])
+    n_gone, same = gone.count(), F.col("gone.id") == F.struct("docs.doc_id", F.xxhash64("docs.text"))
+    docs = docs.alias("docs")
+    stay = docs.join(broadcast_small(gone, n_gone).alias("gone"), same, "left_anti")
+    again = docs.join(broadcast_small(repeated, n_gone).alias("gone"), same, "left_semi").dropDuplicates(["doc_id", "text"])
     return stay.union(again)
 
 

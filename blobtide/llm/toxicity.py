@@ -259,10 +259,20 @@ def toxicity(network: Network, text: str | Column = "text") -> Column:
     return run(text)
 
 
+def fitting(sizes: list[int], most: int) -> list[bool]:
+    """Which of some texts to take, in order, so that they have ``most`` bytes in all; one that does not fit is passed over."""
+    taken, out = 0, []
+    for size in sizes:
+        out.append(taken + size <= most)
+        taken += size * out[-1]
+    return out
+
+
 def training_sample(docs: DataFrame, labels: DataFrame, per_class: int = 3000, text_bytes: int = 40_000_000) -> tuple[list[str], np.ndarray]:
     """Texts and labels of at most ``per_class`` documents of each class and ``text_bytes`` in all.
 
-    Documents are chosen by a hash of their id.  Null labels, and ids whose
+    Documents are chosen by a hash of their id; a text too long for what is
+    left of the bytes is passed over, and shorter ones after it still count.  Null labels, and ids whose
     labels disagree, are left out.
     """
     known = labels.groupBy("doc_id").agg(F.min("toxic").alias("toxic"), F.max("toxic").alias("most"))
@@ -273,7 +283,7 @@ def training_sample(docs: DataFrame, labels: DataFrame, per_class: int = 3000, t
         sized.where(F.col("toxic") == kind).orderBy(F.xxhash64("doc_id"), "doc_id").limit(per_class).toPandas()
         for kind in (1, 0)
     )
-    chosen = [side[side["bytes"].cumsum() <= text_bytes // 2] for side in (one, zero)]
+    chosen = [side[np.array(fitting(side["bytes"].tolist(), text_bytes // 2), dtype=bool)] for side in (one, zero)]
     ids = [(int(i), int(t)) for side in chosen for i, t in zip(side["doc_id"], side["toxic"], strict=True)]
     picked = docs.sparkSession.createDataFrame(ids, "doc_id long, toxic int")
     rows = docs.join(F.broadcast(picked), "doc_id").select("doc_id", "toxic", "text").dropDuplicates(["doc_id"]).toPandas()

@@ -88,3 +88,7 @@ def test_unigram_scores_are_exact(spark):
     want = sorted((i, len(tokens(t)), sum(w in counts for w in tokens(t)), round(sum(math.log10((counts[w] + 1) / below) for w in tokens(t)), 5)) for i, t in rows)
     assert sorted((r.id, r.n_tokens, r.n_known, round(r.base_score, 5)) for r in out) == want
     assert all(r.score < 0 and r.train_tokens == sum(counts.values()) for r in out)
+
+
+def test_one_long_text_does_not_use_up_the_sample():
+    assert toxicity.fitting([5, 100, 4, 2, 1], 10) == [True, False, True, False, True]

@@ -168,3 +168,12 @@ def test_phrases_that_many_items_share_weigh_little():
     assert len(shared) == 3 and all(own[code] == 1 / 8 for code in shared)
     assert abs(passages.similarity(shared, 0) - 3 / 8 / total) < 1e-9
     assert abs(passages.similarity({*own, 1, 2}, 0) - 1 / (1 + 2 / len(own))) < 1e-9
+
+
+def test_clashing_columns_pass_near_duplicate_removal(spark):
+    text = " ".join(f"w{i}" for i in range(60))
+    rows = [(i, text if i < 3 else f"{i} other words", f"id{i}", i, i) for i in range(5)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, id string, key long, count long")
+    kept = without_near_duplicates(docs)
+    assert kept.columns == docs.columns
+    assert sorted(map(tuple, kept.collect())) == [rows[0], *rows[3:]]
