@@ -7,6 +7,8 @@ payload is reduced map-side and joins carry one row per epoch.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -217,55 +219,49 @@ def _expand_gaps(gaps: DataFrame, n: int) -> tuple[DataFrame, DataFrame]:
 def offending_epochs(epochs: DataFrame, blobs: DataFrame, cursors: DataFrame, params: DataFrame, n: int = 10, tier: int = 1) -> DataFrame:
     """Per check: offenders (distinct epochs), n lowest samples and extra flags.
 
-    Columns: check, offenders, samples (array<bigint>), has_duplicate.
+    Columns: check, offenders, samples (array<bigint>), has_duplicate.  The
+    findings of all checks are written once, then counted and sampled.
     """
-    def summarize(name: str, df: DataFrame, dup: F.Column | None = None) -> DataFrame:
-        flag = dup if dup is not None else F.lit(False)
-        d = df.select(F.col("epoch").cast("long").alias("epoch"), flag.alias("dup"))
-        per_epoch = d.groupBy("epoch").agg(F.bool_or("dup").alias("dup"))
-        stats = per_epoch.agg(
-            F.count("*").alias("offenders"), F.coalesce(F.bool_or("dup"), F.lit(False)).alias("has_duplicate")
-        ).withColumn("check", F.lit(name))
-        return stats.join(_lowest(per_epoch, n).withColumn("check", F.lit(name)), "check", "left")
-
-    parts = [
-        summarize("blob_count_mismatch", blob_count_mismatches(epochs, blobs)),
-        summarize("network_mismatch", network_mismatches(epochs, blobs)),
-        summarize("orphan_blobs", orphan_blobs(epochs, blobs)),
-        summarize("size_mismatch", size_mismatches(epochs, blobs)),
-        summarize("cursor", cursor_audit(cursors, epochs, params).select(F.col("value").alias("epoch"))),
-        summarize(
-            "blob_index",
-            blob_index_anomalies(blobs, "epoch"),
-            F.col("kind") == "duplicate",
-        ),
-    ]
+    found = {
+        "blob_count_mismatch": blob_count_mismatches(epochs, blobs),
+        "network_mismatch": network_mismatches(epochs, blobs),
+        "orphan_blobs": orphan_blobs(epochs, blobs),
+        "size_mismatch": size_mismatches(epochs, blobs),
+        "cursor": cursor_audit(cursors, epochs, params).select(F.col("value").alias("epoch")),
+        "blob_index": blob_index_anomalies(blobs, "epoch"),
+    }
     if tier >= 1:
-        parts.append(summarize("meta_cid", meta_cid_audit(epochs, blobs)))
-        parts.append(summarize("epoch_root", epoch_root_audit(epochs, blobs, params)))
-    gaps = epoch_gap_ranges_for_health(epochs)
-    cand, total = _expand_gaps(gaps, n)
-    gap_part = total.select(F.lit("epoch_gaps").alias("check"), "offenders", F.lit(False).alias("has_duplicate")).join(
-        _lowest(cand.distinct(), n).withColumn("check", F.lit("epoch_gaps")), "check", "left"
-    )
-    out = parts[0]
-    for p in parts[1:] + [gap_part]:
-        out = out.unionByName(p)
-    return out.withColumn("samples", F.coalesce("samples", F.array().cast("array<bigint>")))
+        found["meta_cid"] = meta_cid_audit(epochs, blobs)
+        found["epoch_root"] = epoch_root_audit(epochs, blobs, params)
+
+    def rows(check: str, offenders: DataFrame) -> DataFrame:
+        duplicate = F.col("kind") == "duplicate" if check == "blob_index" else F.lit(False)
+        return offenders.select(F.lit(check).alias("check"), F.col("epoch").cast("long").alias("epoch"), duplicate.alias("dup"))
+
+    every = reduce(DataFrame.unionByName, [rows(check, offenders) for check, offenders in found.items()])
+    per_epoch = every.groupBy("check", "epoch").agg(F.bool_or("dup").alias("dup")).checkpoint()
+    first_missing, n_missing = _expand_gaps(epoch_gap_ranges_for_health(epochs), n)
+    counts = per_epoch.groupBy("check").agg(F.count("*").alias("offenders"), F.bool_or("dup").alias("has_duplicate"))
+    gaps = F.lit("epoch_gaps").alias("check")
+    counts = counts.unionByName(n_missing.select(gaps, "offenders", F.lit(False).alias("has_duplicate")))
+    lowest = _lowest(per_epoch.select("check", "epoch").unionByName(first_missing.select(gaps, "epoch")), n)
+    samples = F.coalesce("samples", F.array().cast("array<bigint>"))
+    return counts.join(lowest, "check", "left").select("check", "offenders", "has_duplicate", samples.alias("samples"))
 
 
 def epoch_gap_ranges_for_health(epochs: DataFrame) -> DataFrame:
     return ranges.gap_ranges(epochs, ["network"])
 
 
-def _lowest(epochs: DataFrame, n: int) -> DataFrame:
-    """The n lowest values of the epoch column as one sorted array.
+def _lowest(offenders: DataFrame, n: int) -> DataFrame:
+    """The n lowest epochs of each check as one sorted array.
 
-    Each partition contributes at most n candidates before the final merge,
-    so no task collects more than n values per partition.
+    Spark keeps the n lowest of each partition before the shuffle, so a check
+    with very many offenders does not gather them in one task.
     """
-    limited = epochs.select(F.col("epoch").cast("long").alias("epoch")).orderBy("epoch").limit(n)
-    return limited.agg(F.sort_array(F.collect_list("epoch")).alias("samples"))
+    place = F.row_number().over(Window.partitionBy("check").orderBy("epoch"))
+    lowest = offenders.withColumn("place", place).where(F.col("place") <= n)
+    return lowest.groupBy("check").agg(F.sort_array(F.collect_list("epoch")).alias("samples"))
 
 
 def health_check(epochs: DataFrame, blobs: DataFrame, cursors: DataFrame, params: DataFrame, tier: int = 1, n: int = 10) -> DataFrame:
