@@ -149,14 +149,44 @@ def store_new_blocks(store: Store, blocks: DataFrame, hash_only: bool = False) -
     return report.select("cid", (~F.col("had")).alias("stored"))
 
 
+def page_states(epochs: DataFrame, page_size: int) -> DataFrame:
+    """(network, page_start, state): a fingerprint of the epoch rows that each page links to."""
+    one = F.xxhash64("epoch", "cid", "size_bytes").cast("decimal(20,0)")
+    other = F.xxhash64("size_bytes", "cid", "epoch")
+    state = F.concat_ws(":", F.lit(page_size), F.count("*"), F.sum(one), F.bit_xor(other))
+    start = nodes.page_start(F.col("epoch"), page_size)
+    return epochs.groupBy("network", start.alias("page_start")).agg(state.alias("state"))
+
+
+def kept_and_changed_pages(store: Store, epochs: DataFrame, page_size: int) -> tuple[DataFrame, DataFrame]:
+    """The recorded pages that still stand, and (network, page_start, state) of those to build.
+
+    A page stands if its epochs are as they were and its block is still stored.
+    """
+    known, now = store.read("root_pages"), page_states(epochs, page_size)
+    stored = store.read("dag_blocks").select("cid").join(known.select("cid"), "cid", "left_semi").distinct()
+    kept = known.join(now, ["network", "page_start", "state"], "left_semi").join(stored, "cid", "left_semi")
+    kept = store.staged("kept_pages", kept.select(*known.columns))
+    return kept, store.staged("changed_pages", now.join(kept, ["network", "page_start"], "left_anti"))
+
+
 def root_refresh_into(store: Store, params: DataFrame, page_size: int = nodes.DEFAULT_PAGE_SIZE) -> DataFrame:
-    """Recompute page and root nodes from the store's epoch rows, store them.
+    """Bring page and root nodes in line with the store's epoch rows.
 
-    Writes the page and root blocks and records each network's root in the
-    ``roots`` table.  Returns the roots table as written.
+    Only pages whose epochs changed since the last refresh are built again.
+    Writes the new page and root blocks, records each network's root in the
+    ``roots`` table and the pages in ``root_pages``.  A refresh that stopped
+    halfway is made good by the next.  Returns the roots table as written.
     """
-    pages, roots = network_root_nodes(store.read("epoch_rows"), params, page_size)
-    blocks = block_rows(pages, "node_hex", "cid", "children").unionByName(
+    epochs = _valid_epoch_rows(store.read("epoch_rows"))
+    size = nodes.effective_page_size(page_size)
+    kept, changed = kept_and_changed_pages(store, epochs, size)
+    keys = ["network", "page_start"]
+    touched = epochs.withColumn("page_start", nodes.page_start(F.col("epoch"), size)).join(changed, keys, "left_semi")
+    built = store.staged("built_pages", nodes.page_nodes(touched, size))
+    pages = kept.unionByName(built.join(changed, keys).select(*kept.columns))
+    roots = nodes.root_nodes(pages, params, size)
+    blocks = block_rows(built, "node_hex", "cid", "children").unionByName(
         block_rows(roots, "node_hex", "cid", "children")
     )
     store_new_blocks(store, blocks)
@@ -164,6 +194,8 @@ def root_refresh_into(store: Store, params: DataFrame, page_size: int = nodes.DE
         "network", "cid", "latest_epoch", "total_size_bytes", F.col("page_size").cast("int"), "page_count"
     )
     store.replace("roots", result)
+    if not changed.isEmpty() or kept.count() < store.read("root_pages").count():
+        store.supersede("root_pages", pages)
     return store.read("roots")
 
 

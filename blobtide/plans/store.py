@@ -33,8 +33,9 @@ EMPTY_SCHEMAS = {
     "dag_blocks": "cid string, codec string, size_bytes bigint, data binary",
     "links": "parent string, position int, child string",
     "pins": "cid string",
+    "root_pages": "network string, page_start bigint, last_epoch bigint, size_bytes bigint, cid_hex string, cid string, state string",
 }
-APPEND_ONLY = {"dag_blocks", "pins", "outbox", "quarantine", "links", "archives", "receipts", "live_outcomes", "finality"}
+APPEND_ONLY = {"dag_blocks", "pins", "outbox", "quarantine", "links", "archives", "receipts", "live_outcomes", "finality", "root_pages"}
 
 
 def epoch_bucket(epoch) -> F.Column:
