@@ -172,6 +172,7 @@ class Attention:
         self.p["level"] = np.log(total / total.sum()).astype(np.float32)
         self.hash = np.arange(len(counts)) * 40503 % HASHED
         self.later = np.triu(np.full((WINDOW, WINDOW), -1e9, np.float32), 1)
+        self.earlier = np.tri(WINDOW, dtype=np.float32)
         self.gap = np.maximum(np.arange(WINDOW)[:, None] - np.arange(WINDOW), 0)
 
     def flat(self) -> np.ndarray:
@@ -181,7 +182,7 @@ class Attention:
         at = 0
         for k, shape in self.SHAPES.items():
             size = int(np.prod(shape))
-            self.p[k] = values[at : at + size].reshape(shape).astype(np.float32)
+            self.p[k] = values[at : at + size].reshape(shape).astype(np.float32, copy=False)
             at += size
 
     def table(self) -> np.ndarray:
@@ -203,14 +204,6 @@ class Attention:
         most = most * np.linalg.norm(self.p["out"], axis=0).max()
         return np.concatenate([self.p["out"] * min(1, 40 / max(most, 1e-6)), np.clip(self.p["level"], -40, 40)[None]])
 
-    def mixed(self, q: np.ndarray, k: np.ndarray, v: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        share = q @ k.transpose(0, 2, 1)
-        share += self.p["back"][self.gap] + self.later
-        share -= share.max(axis=2, keepdims=True)
-        np.exp(share, out=share)
-        share /= share.sum(axis=2, keepdims=True)
-        return share, share @ v
-
     def log_chances(self, table: np.ndarray, ids: np.ndarray, place: np.ndarray, scored: np.ndarray) -> np.ndarray:
         """Natural log probability of the token after each scored position.
 
@@ -238,50 +231,82 @@ class Attention:
         return np.concatenate(out)
 
     def gradients(self, own: np.ndarray, target: np.ndarray, scored: np.ndarray) -> dict[str, np.ndarray]:
-        """Gradients of the mean loss of one batch of windows of ids."""
+        """Gradients of the mean loss of one batch of windows of ids.
+
+        Only scored positions have a loss, so classes are predicted for them
+        alone.  Sums along rows are products with ones, which BLAS does faster.
+        """
         p, root = self.p, np.float32(np.sqrt(WIDTH))
-        x = p["own"][self.kind[own]] + p["hashed"][self.hash[own]]
-        q, k, v = x @ p["query"] / root, x @ p["key"], x @ p["value"]
-        share, met = self.mixed(q, k, v)
-        state = x + met
-        logit = state @ p["out"] + p["level"]
-        logit -= logit.max(axis=2, keepdims=True)
-        d = np.exp(logit)
-        d /= d.sum(axis=2, keepdims=True)
-        np.put_along_axis(d, self.kind[target][:, :, None], np.take_along_axis(d, self.kind[target][:, :, None], 2) - 1, 2)
-        d *= scored[:, :, None] / np.float32(max(1, scored.sum()))
-        g = {"out": np.einsum("bti,btc->ic", state, d, optimize=True), "level": d.sum(axis=(0, 1))}
-        d_state = d @ p["out"].T
-        d_share = d_state @ v.transpose(0, 2, 1)
-        d_score = share * (d_share - (share * d_share).sum(axis=2, keepdims=True))
-        g["back"] = np.bincount(self.gap.ravel(), d_score.sum(axis=0).ravel(), WINDOW)
-        d_q, d_k, d_v = d_score @ k / root, d_score.transpose(0, 2, 1) @ q, share.transpose(0, 2, 1) @ d_state
-        flat = x.reshape(-1, WIDTH).T
-        d_x = d_state
-        for name, part in (("query", d_q), ("key", d_k), ("value", d_v)):
-            g[name] = flat @ part.reshape(-1, WIDTH)
-            d_x = d_x + part @ p[name].T
-        d_x = d_x.reshape(-1, WIDTH)
-        for name, where, n in (("own", self.kind[own], CLASSES), ("hashed", self.hash[own], HASHED)):
-            g[name] = np.stack([np.bincount(where.ravel(), d_x[:, i], n) for i in range(WIDTH)], axis=1)
+        kind, hashed = self.kind.take(own.ravel()), self.hash.take(own.ravel())
+        x = p["own"].take(kind, axis=0) + p["hashed"].take(hashed, axis=0)
+        layers = np.concatenate([p["query"] / root, p["key"], p["value"]], axis=1)
+        q, k, v = np.split((x @ layers).reshape(*own.shape, 3 * WIDTH), 3, axis=2)
+        share = q @ k.transpose(0, 2, 1)
+        share += p["back"][self.gap]
+        exponentials(share, self.earlier)
+        share /= (share.reshape(-1, WINDOW) @ np.ones(WINDOW, np.float32)).reshape(*own.shape, 1)
+        met = (share @ v).reshape(-1, WIDTH)
+
+        some = np.flatnonzero(scored)
+        state = (x + met).take(some, axis=0)
+        d = state @ p["out"]
+        d += p["level"]
+        exponentials(d)
+        d /= (d @ np.full(CLASSES, max(1, len(some)), np.float32))[:, None]
+        d.ravel()[np.arange(len(some)) * CLASSES + self.kind.take(target.ravel().take(some))] -= np.float32(1 / max(1, len(some)))
+        g = {"out": state.T @ d, "level": np.ones(len(some), np.float32) @ d}
+
+        d_x = np.zeros_like(x)
+        d_x[some] = d @ p["out"].T
+        d_met = d_x.reshape(*own.shape, WIDTH)
+        d_score = d_met @ v.transpose(0, 2, 1)
+        d_score -= np.einsum("ij,ij->i", d_x, met).reshape(*own.shape, 1)
+        d_score *= share
+        g["back"] = np.bincount(self.gap.ravel(), np.ones(len(own), np.float32) @ d_score.reshape(len(own), -1), WINDOW)
+        parts = [d_score @ k, d_score.transpose(0, 2, 1) @ q, share.transpose(0, 2, 1) @ d_met]
+        d_layers = np.concatenate(parts, axis=2).reshape(-1, 3 * WIDTH)
+        g["query"], g["key"], g["value"] = np.split(x.T @ d_layers, 3, axis=1)
+        g["query"] = g["query"] / root
+        d_x += d_layers @ layers.T
+        for name, where, n in (("own", kind, CLASSES), ("hashed", hashed, HASHED)):
+            cell = where[:, None] * WIDTH + np.arange(WIDTH)
+            g[name] = np.bincount(cell.ravel(), d_x.ravel(), n * WIDTH).reshape(n, WIDTH)
         return g
 
 
+def exponentials(a: np.ndarray, kept: np.ndarray | None = None) -> None:
+    """Exponential function in place, up to a factor for each row of the last axis; zero where not ``kept``.
+
+    Rows are shifted by their maximum only if some value could leave the range of the function.
+    """
+    if a.size and max(a.max(), -a.min()) > 60:
+        if kept is not None:
+            np.copyto(a, -np.inf, where=kept == 0)
+        a -= a.max(axis=-1, keepdims=True)
+    np.exp(a, out=a)
+    if kept is not None:
+        a *= kept
+
+
 class Adam:
     """Steps of a learning rate that follows each parameter's own gradients."""
 
-    def __init__(self, p: dict[str, np.ndarray], rate: float):
-        self.p, self.rate, self.n = p, rate, 0
-        self.mean = {k: np.zeros_like(a) for k, a in p.items()}
-        self.square = {k: np.zeros_like(a) for k, a in p.items()}
+    def __init__(self, model: Attention, rate: float):
+        self.model, self.rate, self.n = model, rate, 0
+        self.values = model.flat()
+        model.load(self.values)
+        self.mean, self.square = np.zeros_like(self.values), np.zeros_like(self.values)
 
     def step(self, g: dict[str, np.ndarray]) -> None:
+        """Change all parameters, which the model sees as parts of one array."""
         self.n += 1
-        for k, a in self.p.items():
-            self.mean[k] += 0.1 * (g[k] - self.mean[k])
-            self.square[k] += 0.01 * (g[k] ** 2 - self.square[k])
-            size = np.sqrt(self.square[k] / (1 - 0.99**self.n)) + 1e-6
-            a -= (self.rate * self.mean[k] / (1 - 0.9**self.n) / size).astype(np.float32)
+        slope = np.concatenate([g[k].ravel() for k in self.model.SHAPES], dtype=np.float32, casting="same_kind")
+        self.mean += np.float32(0.1) * (slope - self.mean)
+        slope *= slope
+        self.square += np.float32(0.01) * (slope - self.square)
+        size = np.sqrt(self.square * np.float32(1 / (1 - 0.99**self.n)))
+        size += np.float32(1e-6)
+        self.values -= np.float32(self.rate / (1 - 0.9**self.n)) * self.mean / size
 
 
 def _counted(path: str):
@@ -330,7 +355,7 @@ def _trained(path: str, model: Attention, batch: int):
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         subwords = subwords_of(path)
-        adam = Adam(model.p, 0.01)
+        adam = Adam(model, 0.01)
         seen = 0
         for texts in batches:
             for part in text_slices(texts["text"]):

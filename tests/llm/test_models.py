@@ -54,6 +54,17 @@ def test_attention_gradients_and_coverage():
         model.p[k][at] = old
 
 
+def test_attention_learns_alike_from_scores_beyond_the_exponential_range():
+    """Shares and class chances keep their sums, masked places stay zero."""
+    for scale in (1, 1000):
+        scores = (scale * np.random.default_rng(1).standard_normal((3, 4, 4))).astype(np.float32)
+        kept = np.tri(4, dtype=np.float32)
+        masked = np.where(kept > 0, scores.astype(float), -np.inf)
+        want = np.exp(masked - masked.max(axis=2, keepdims=True))
+        scoring.exponentials(scores, kept)
+        np.testing.assert_allclose(scores / scores.sum(axis=2, keepdims=True), want / want.sum(axis=2, keepdims=True), atol=1e-4)
+
+
 def test_every_token_has_context_and_frequent_ones_their_own_class():
     _, place, scored = scoring.windows(np.array([0, 500]))
     context = np.broadcast_to(np.arange(place.shape[1]), place.shape) + 1
