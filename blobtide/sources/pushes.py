@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blobtide.functions import cid as cidf
+from blobtide.functions.text import strip_0x
 from blobtide.operators import merge, nodes
 
 BLOB_SIZE = 131072
@@ -39,34 +40,34 @@ RULES = [
 ]
 
 
-def strip_0x(col: Column) -> Column:
-    return F.when(col.startswith("0x"), col.substr(F.lit(3), F.length(col))).otherwise(col)
-
-
 def derived_versioned_hash(commitment: Column) -> Column:
     """'0x01' + the last 62 hex digits of SHA-256 over the decoded commitment."""
     raw = F.unhex(strip_0x(commitment))
     return F.when(raw.isNotNull(), F.concat(F.lit("0x01"), F.substring(F.sha2(raw, 256), 3, 62)))
 
 
-def parsed_fields(body: Column) -> list[Column]:
-    """Typed record fields with zero values for absent fields.
+def parsed(pushes: DataFrame) -> DataFrame:
+    """Typed fields of each pushed row, with zero values for absent fields.
 
     A body that is not a JSON object is malformed and all its fields take
     zero values.  Field names match exactly; unknown fields are ignored.
     """
-    malformed = F.json_object_keys(body).isNull()
-    b = F.from_json(body, PUSH_BODY)
-    ok = ~malformed
+    # The body's struct is a column of its own, so all fields come from one reading of it.
+    read = pushes.select(
+        "push_id", "received_at",
+        F.json_object_keys("body").isNull().alias("malformed"),
+        F.from_json("body", PUSH_BODY).alias("_body"),
+    )
+    ok = ~F.col("malformed")
 
     def text(name: str) -> Column:
-        return F.coalesce(F.when(ok, b[name]), F.lit(""))
+        return F.coalesce(F.when(ok, F.col("_body")[name]), F.lit(""))
 
     def number(name: str, kind: str) -> Column:
-        return F.coalesce(F.when(ok, b[name]), F.lit(0)).cast(kind)
+        return F.coalesce(F.when(ok, F.col("_body")[name]), F.lit(0)).cast(kind)
 
-    return [
-        malformed.alias("malformed"),
+    return read.select(
+        "push_id", "received_at", "malformed",
         text("commitment").alias("commitment"),
         text("versioned_hash").alias("versioned_hash"),
         text("data").alias("data"),
@@ -76,8 +77,8 @@ def parsed_fields(body: Column) -> list[Column]:
         number("slot", "long").alias("slot"),
         number("epoch", "long").alias("epoch"),
         number("index", "int").alias("blob_index"),
-        F.coalesce(F.when(ok, b["finalize"]), F.lit(False)).alias("finalize"),
-    ]
+        F.coalesce(F.when(ok, F.col("_body")["finalize"]), F.lit(False)).alias("finalize"),
+    )
 
 
 def scan(pushes: DataFrame) -> DataFrame:
@@ -85,7 +86,7 @@ def scan(pushes: DataFrame) -> DataFrame:
 
     Copies share a push_id, so they are dropped by push_id.
     """
-    return pushes.dropDuplicates(["push_id"]).select("push_id", "received_at", *parsed_fields(F.col("body")))
+    return parsed(merge.without_copies(pushes, "push_id"))
 
 
 def for_network(records: DataFrame, params: DataFrame, network: str) -> DataFrame:
@@ -115,7 +116,7 @@ def with_checks(records: DataFrame, blob_size: int = BLOB_SIZE, keep_payload: bo
     staged = (
         records.withColumn("_hex", strip_0x(F.col("data")))
         .withColumn("_decoded", F.unhex(F.col("_hex")))
-        .withColumn("_even", F.length(F.col("_hex")) % 2 == 0)
+        .withColumn("_even", F.octet_length("_hex") % 2 == 0)
         .drop("_hex")
         .withColumn("_hex_ok", F.col("_even") & F.col("_decoded").isNotNull())
         .withColumn("data_len", F.when(F.col("_hex_ok"), F.octet_length(F.col("_decoded"))).cast("long"))
@@ -150,7 +151,7 @@ def checked(pushes: DataFrame, params: DataFrame, network: str = "mainnet", blob
     Parsing, validation and hashing run where each row is read; copies are
     then dropped on these narrow columns by push_id (a partial aggregation).
     """
-    rows = for_network(pushes.select("push_id", "received_at", *parsed_fields(F.col("body"))), params, network)
+    rows = for_network(parsed(pushes), params, network)
     narrow = with_checks(rows, blob_size).drop("data", "slots_per_epoch", "data_cid_hex")
     narrow = nodes.with_metadata_node(narrow).drop("meta_hex", "meta_cid_hex", "meta_size")
     narrow = narrow.withColumn("meta_cid", F.when(F.col("error").isNull(), F.col("meta_cid")))

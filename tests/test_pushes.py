@@ -87,3 +87,21 @@ def test_copies_count_once(spark):
     df = spark.createDataFrame([(1, at, body), (1, at, body), (2, at, body)], "push_id bigint, received_at timestamp, body string")
     assert P.checked(df, params(spark)).count() == 2
     assert P.checked(df, params(spark)).where(F.col("data_cid").isNull()).count() == 0
+
+
+def plan_of(df) -> str:
+    return df._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_each_body_is_read_once(spark):
+    assert plan_of(P.checked(frame(spark, [json.dumps(GOOD)]), params(spark))).count("from_json(") == 1
+
+
+def test_only_copied_records_are_shuffled(spark):
+    at = dt.datetime(2025, 1, 1)
+    rows = [(i, at, json.dumps(dict(GOOD, data="0x", slot=i))) for i in [*range(6), 3, 3, 5]] + [(None, at, "{}")] * 2
+    copied = spark.createDataFrame(rows, "push_id bigint, received_at timestamp, body string")
+    got = P.scan(copied)
+    assert sorted((-1 if r.push_id is None else r.push_id, r.slot) for r in got.collect()) == [(-1, 0), *((i, i) for i in range(6))]
+    assert "LeftAnti" in plan_of(got)
+    assert "Aggregate" not in plan_of(P.scan(frame(spark, ["{}", "{}"])))
