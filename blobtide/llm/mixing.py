@@ -220,23 +220,51 @@ def _planned(docs: DataFrame, weights: tuple[float, ...] = (1, 2, 3), shard_word
     return Mix(mixed.select("row", "mix"), ends)
 
 
+def _draws(plan: Mix) -> DataFrame:
+    """A row for each draw (row, mix, pass), by shard and in random order within it."""
+    drawn = plan.docs.where("mix.draws > 0").withColumn("pass", F.explode(F.expr("sequence(0, mix.draws - 1)")))
+    drawn = drawn.withColumn("_shard", _shard_of(plan.ends, "mix.place", F.expr("pass * mix.blocks + mix.block")))
+    return (
+        drawn.repartitionById(plan.shards, "_shard")
+        .sortWithinPartitions(F.xxhash64("mix.order", "pass"))
+        .select("row", "mix", "pass")
+    )
+
+
 def mixed_documents(docs: DataFrame, **settings) -> DataFrame:
     """The mix itself, with the documents' own columns: a row for each draw, by shard and in random order within it.
 
     Null texts, repeated rows and the settings are treated as in ``plan_mix``.
     """
+    return _draws(_planned(docs, **settings)).select("row.*")
+
+
+def mix_report(docs: DataFrame, **settings) -> DataFrame:
+    """What the mix holds of each row of ``docs`` (doc_id, source, text), counted in the mix itself.
+
+    ``taken`` is the number of words of all its draws; ``shard`` and ``position``
+    say where the first of them stands, and are null for rows that are not drawn.
+    """
     plan = _planned(docs, **settings)
-    drawn = plan.docs.where("mix.draws > 0").withColumn("_pass", F.explode(F.expr("sequence(0, mix.draws - 1)")))
-    drawn = drawn.withColumn("_shard", _shard_of(plan.ends, "mix.place", F.expr("_pass * mix.blocks + mix.block")))
-    return (
-        drawn.repartitionById(plan.shards, "_shard")
-        .sortWithinPartitions(F.xxhash64("mix.order", "_pass"))
-        .select("row.*")
+    own = ["row.doc_id", "mix.size", "row.source", "mix.source_size", "mix.target"]
+    # The running number of a row holds its partition, which is its shard, above 33 bits for its place there.
+    mixed = _draws(plan).withColumn("at", F.monotonically_increasing_id())
+    # Equal rows are drawn alike, so each has an equal part of their words.
+    drawn = (
+        mixed.groupBy(*own, "mix.order")
+        .agg(F.sum(n_words("row.text")).alias("words"), F.count_if(F.col("pass") == 0).alias("rows"), F.min("at").alias("at"))
+        .withColumn("_", F.explode(F.expr("sequence(1, rows)")))
+        .select(
+            "doc_id", "size", "source", "source_size", "target",
+            F.expr("words div rows").alias("taken"),
+            F.shiftright("at", 33).cast("int").alias("shard"),
+            F.col("at").bitwiseAND(F.lit(2**33 - 1)).alias("position"),
+        )
     )
+    left_out = plan.docs.where("mix.draws <= 0").select(*own, F.lit(0).cast("long").alias("taken"))
+    return drawn.unionByName(left_out, allowMissingColumns=True)
 
 
 def document_mix(spark: SparkSession, folder: str) -> DataFrame:
-    """How many words of each row of ``documents`` the mix takes."""
-    mixed = plan_mix(spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "source", "text")).docs
-    taken = (F.col("mix.size") * F.col("mix.draws")).alias("taken")
-    return mixed.select("doc_id", "mix.size", "source", "mix.source_size", "mix.target", taken)
+    """Mix all rows of ``documents`` and report how many words of each the mix holds."""
+    return mix_report(spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "source", "text"))

@@ -7,7 +7,7 @@ import random
 
 import numpy as np
 
-from blobtide.llm.mixing import capped_shares, mixed_documents, plan_mix, split_quotas
+from blobtide.llm.mixing import capped_shares, mix_report, mixed_documents, plan_mix, split_quotas
 from blobtide.llm.quality import fit_votes, good_documents, with_quality
 from blobtide.llm.shards import Permutation, into_shards, numbered_in_files, shard_documents
 from blobtide.llm.warc import read_archives, write_archives
@@ -113,3 +113,16 @@ def test_mix_keeps_columns_of_any_name(spark):
     mixed = mixed_documents(docs)
     assert mixed.columns == docs.columns and sorted(map(tuple, mixed.collect())) == rows
     assert plan_mix(docs).docs.columns == [*docs.columns[:-1], "mix"]
+
+
+def test_mix_report_counts_the_mix_itself(spark):
+    rows = [(i, f"s{i % 3}", "word " * (i % 7)) for i in range(300)] + [(7, "s1", "")] * 2 + [(300, None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, text string")
+    report = mix_report(docs, shard_words=200).collect()
+    assert sorted(r.doc_id for r in report) == sorted(r[0] for r in rows)
+    shards = mixed_documents(docs, shard_words=200).rdd.glom().collect()
+    assert len(shards) > 1 and sum(r.taken for r in report) == sum(len((d.text or "").split()) for part in shards for d in part)
+    drawn = {d.doc_id for part in shards for d in part}
+    for r in report:
+        assert (r.shard is not None) == (r.doc_id in drawn) or r.doc_id == 7
+        assert r.shard is None or shards[r.shard][r.position].doc_id == r.doc_id
