@@ -21,6 +21,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blobtide.functions import cid as cidf
+from blobtide.functions.text import strip_0x
+from blobtide.operators import merge
 
 SIDECAR_BODY = (
     "struct<data:array<struct<block_root:string,index:string,slot:string,"
@@ -50,11 +52,6 @@ def only_named(rows: DataFrame, names: DataFrame, keys: list[str]) -> DataFrame:
     return rows.join(F.broadcast(names) if names.count() <= BROADCAST_REPLIES else names, keys, "left_semi")
 
 
-def strip_0x(col: Column) -> Column:
-    """Text after one leading '0x' (text without it is unchanged)."""
-    return F.when(col.startswith("0x"), col.substr(F.lit(3), F.length(col))).otherwise(col)
-
-
 def decode_hex(col: Column) -> Column:
     """Bytes of hex text after an optional '0x'.
 
@@ -272,22 +269,32 @@ def epoch_fetch_status(
     )
 
 
-def winning_sidecars(responses: DataFrame, params: DataFrame, keep_payload: bool = False) -> DataFrame:
-    """Sidecars of each slot's latest response (only 200 bodies carry any)."""
-    winners = slot_winners(responses).where(F.col("status") == 200).select("network", "slot", "request_id")
-    return distinct_sidecars(
-        parse_sidecars(responses, params, keep_payload).where(~F.col("unparseable")).join(
-            winners, ["network", "slot", "request_id"], "left_semi"
-        )
-    )
+def latest_replies(responses: DataFrame, params: DataFrame, epochs: DataFrame) -> DataFrame:
+    """The latest reply of each slot of the given epochs, if it has status 200, once each.
+
+    Replies that do not count are found on narrow columns.  They are few, so
+    they are broadcast, and the bodies of all others stay where they are read.
+    """
+    keys = ["network", "slot", "request_id"]
+    named = responses.where((F.col("status") == 200) & F.col("request_id").isNotNull())
+    replies = only_named(with_epoch(named, params), epochs, ["network", "epoch"])
+    latest = slot_winners(responses).where(F.col("status") == 200).select(*keys)
+    older = replies.select(*keys).distinct().join(latest, keys, "left_anti").checkpoint()
+    if older.count() > BROADCAST_REPLIES:
+        parts = -(-replies.select("slot").count() // merge.ROWS_OF_A_TASK)
+        replies = replies.repartition(parts, *keys).join(latest, keys, "left_semi")
+    else:
+        replies = replies.join(F.broadcast(older), keys, "left_anti")
+    return merge.without_copies(replies, "request_id").drop("slots_per_epoch", "epoch")
 
 
 def sidecar_scan(responses: DataFrame, params: DataFrame, requested: DataFrame | None = None, keep_payload: bool = True) -> DataFrame:
     """Sidecars of epochs whose every slot has a latest 200 or 404 response."""
-    # Whether an epoch is complete shows without its bodies, so each is parsed once.
+    # Whether an epoch is complete shows without its bodies, so only those that count are parsed, once.
+    params = params.dropDuplicates(["network"])
     answered = answered_slots(responses, params, requested)
     usable = answered.where("slots_seen >= slots_per_epoch and slots_ok = slots_seen").select("network", "epoch")
-    return winning_sidecars(responses, params, keep_payload).join(usable, ["network", "epoch"], "left_semi")
+    return parse_sidecars(latest_replies(responses, params, usable), params, keep_payload).where(~F.col("unparseable"))
 
 
 # --------------------------------------------------------------------------

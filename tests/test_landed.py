@@ -9,6 +9,7 @@ import re
 import pytest
 
 from blobtide.plans import ingest
+from blobtide.sources import landed
 from tests.conftest import data_root
 
 
@@ -150,3 +151,16 @@ def test_normalize_and_content_address_match_hashlib(spark):
             assert addressed[key]["size_bytes"] == len(data)
         else:
             assert key not in addressed
+
+
+def test_payloads_stay_where_they_are_read(spark):
+    """Finding the sidecars that count shuffles no bodies, unless they are copies."""
+    params = spark.createDataFrame([("made-up", 2)], "network string, slots_per_epoch int")
+    body = '{"data": [{"index": "0", "blob": "0x00", "kzg_commitment": "0x01"}]}'
+    rows = [(i, "made-up", s, status, body, i) for i, (s, status) in enumerate([(0, 200), (0, 200), (1, 404), (2, 200), (3, 500)])]
+    schema = "request_id long, network string, slot long, status int, body string, fetched_at long"
+    scanned = landed.sidecar_scan(spark.createDataFrame(rows, schema), params)
+    assert [(r.request_id, r.slot) for r in scanned.collect()] == [(1, 0)]
+    assert "hashpartitioning(request_id" not in scanned._jdf.queryExecution().executedPlan().toString()
+    again = landed.sidecar_scan(spark.createDataFrame([*rows, rows[1]], schema), params)
+    assert [(r.request_id, r.slot) for r in again.collect()] == [(1, 0)]
