@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from blobtide.operators import audit, catalog
+from blobtide.operators import audit, catalog, merge
 from blobtide.plans import export, graph, ingest, maintain, push
 from blobtide.plans.store import open_store
 from blobtide.session import Tables
@@ -126,3 +126,11 @@ def test_backfill_replay_skips_everything(spark):
     assert all(again[k] == "skipped" for k in done)
     blocks = store.read("dag_blocks")
     assert blocks.count() == blocks.select("cid").distinct().count()
+
+
+def test_payload_rows_are_dealt_out_by_number(spark):
+    """However well they compress, so that no task sorts a large share of them."""
+    rows = spark.range(1000).withColumn("data", F.expr("repeat('0', 1000)"))
+    dealt = merge.in_parts(rows, 1000, "id")
+    assert dealt.rdd.getNumPartitions() == 5 and dealt.count() == 1000
+    assert merge.in_parts(rows, 10**9, "id").rdd.getNumPartitions() == merge.MOST_PARTS
