@@ -194,9 +194,10 @@ def index_epochs(
     # written as a table, of which most steps read the narrow columns alone.
     replies = landed.replies_to_parse(responses, params, requested)
     folder = new_run_dir(responses.sparkSession, "sidecars")
-    landed.parse_sidecars(replies, params, keep_payloads).drop("blob_hex").write.parquet(folder)
+    sidecars = landed.parse_sidecars(replies, params, keep_payloads).drop("blob_hex")
+    sidecars.withColumn("row", F.monotonically_increasing_id()).write.parquet(folder)
     written = responses.sparkSession.read.parquet(folder)
-    parsed = written.drop("data")
+    parsed = written.drop("data", "row")
     # A commitment that is not hex cannot be hashed, so it fails its epoch too.
     strict = parsed.withColumn("bad_payload", ~F.col("valid"))
     status = landed.epoch_fetch_status(responses, params, requested, strict)
@@ -238,24 +239,24 @@ def index_epochs(
     epochs = built.select(*cols).unionByName(empties.select(*cols))
     if not keep_payloads:
         return Indexed(status, blobs, epochs, shards, None)
-    # Payloads of the fetched blobs, matched by CID once each is down to one
-    # row: a payload that repeats is reduced before it is shuffled.
-    needed = fetched.select(F.col("data_cid").alias("cid")).where(F.col("cid").isNotNull()).distinct()
-    payload_rows = (
-        written.where(F.col("data").isNotNull())
-        .select(F.col("data_cid").alias("cid"), "data")
-        .dropDuplicates(["cid"])
-        .join(needed, "cid", "left_semi")
-    )
+    # One row for each payload of the fetched blobs is chosen on narrow columns,
+    # so payloads that repeat stay where they are.
+    needed = fetched.select("data_cid").where(F.col("data_cid").isNotNull()).distinct()
+    first = written.groupBy("data_cid").agg(F.min("row").alias("row")).join(needed, "data_cid", "left_semi")
+    payload_rows = merge.chosen_rows(written.select("row", F.col("data_cid").alias("cid"), "data"), first, "row").drop("row")
     return Indexed(status, blobs, epochs, shards, payload_rows)
 
 
-def dag_blocks_of(ix: Indexed) -> DataFrame:
-    """All blocks (cid, codec, size_bytes, data, children) of indexed epochs."""
-    raw = ix.payloads.select(
+def payload_blocks_of(ix: Indexed) -> DataFrame:
+    """The distinct payload blocks (cid, codec, size_bytes, data, children) of indexed epochs."""
+    return ix.payloads.select(
         "cid", F.lit("raw").alias("codec"), F.octet_length("data").cast("long").alias("size_bytes"),
         "data", F.array().cast("array<string>").alias("children"),
     )
+
+
+def node_blocks_of(ix: Indexed) -> DataFrame:
+    """Metadata, shard and epoch blocks of indexed epochs; some may repeat."""
     meta = ix.blobs.select(
         F.col("meta_cid").alias("cid"), F.lit("dag-cbor").alias("codec"),
         F.col("meta_size").cast("long").alias("size_bytes"), F.unhex("meta_hex").alias("data"),
@@ -263,14 +264,20 @@ def dag_blocks_of(ix: Indexed) -> DataFrame:
     )
     shards = dag.block_rows(ix.shards, "shard_hex", "shard_cid", "children")
     epochs = dag.block_rows(ix.epochs, "node_hex", "cid", "children")
-    return raw.unionByName(meta).unionByName(shards).unionByName(epochs)
+    return meta.unionByName(shards).unionByName(epochs)
+
+
+def dag_blocks_of(ix: Indexed) -> DataFrame:
+    """All blocks (cid, codec, size_bytes, data, children) of indexed epochs."""
+    return payload_blocks_of(ix).unionByName(node_blocks_of(ix))
 
 
 def build_dag_blocks(spark: SparkSession, base: str) -> DataFrame:
     """Distinct blocks of every fully fetched epoch (unenriched), written with their links."""
     t = Tables(spark, base)
     ix = index_epochs(t.sidecar_responses, t.chain_params)
-    blocks = dag_blocks_of(ix).dropDuplicates(["cid"])
+    # Payloads are distinct already, and no CID of a payload is one of a node.
+    blocks = payload_blocks_of(ix).unionByName(node_blocks_of(ix).dropDuplicates(["cid"]))
     store = open_store(spark, None, "dag-blocks")
     blocks.select("cid", "codec", "size_bytes", "data").write.parquet(store._path("blocks"))
     blocks.select(F.col("cid").alias("parent"), F.posexplode("children").alias("position", "child")).write.parquet(
