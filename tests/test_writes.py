@@ -134,3 +134,11 @@ def test_payload_rows_are_dealt_out_by_number(spark):
     dealt = merge.in_parts(rows, 1000, "id")
     assert dealt.rdd.getNumPartitions() == 5 and dealt.count() == 1000
     assert merge.in_parts(rows, 10**9, "id").rdd.getNumPartitions() == merge.MOST_PARTS
+
+
+def test_archive_members_are_unsorted(spark, small_dir):
+    t = Tables(spark, small_dir)
+    members = export.epoch_archive_members(t.epoch_rows, t.dag_blocks).checkpoint()
+    found = export.member_blocks(members, t.dag_blocks)
+    assert "Sort" not in found._jdf.queryExecution().executedPlan().toString()
+    assert found.count() == members.where("present").count()
