@@ -33,7 +33,9 @@ def import_archives_into(store: Store, folder: str) -> DataFrame:
     spark = store.spark
     name = F.expr(f"substring(file, {len(folder.rstrip('/')) + 2})").alias("file")
     intact = F.sha2("data", 256) == F.substring(cidf.cid_hex_from_text(F.col("cid")), 9, 64)
-    blocks = car_scan(spark, folder).select(name, "cid", "codec", "size_bytes", "data", intact.alias("intact"))
+    # Written as a table, so that the archives are read and hashed once.
+    read = car_scan(spark, folder).select(name, "cid", "codec", "size_bytes", "data", intact.alias("intact"))
+    blocks = store.staged("imported", read)
     dag.store_new_blocks(store, blocks.where("intact"))
     store.replace("rejected", blocks.where("not intact").select("file", "cid").distinct())
     rejected = store.read("rejected").groupBy("file").agg(F.count("*").alias("rejected_count"))

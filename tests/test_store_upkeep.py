@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import glob
 import hashlib
 import os
 
@@ -15,7 +16,7 @@ from blobtide.operators import nodes
 from blobtide.plans import dag, garbage, graph, mirror, padding, restore
 from blobtide.plans.store import open_store
 from blobtide.sinks.car import write_archives
-from blobtide.sources.car import car_files, car_scan
+from blobtide.sources.car import car_files, car_scan, in_tasks
 from tests.conftest import data_root
 from tests.test_graph import cid_text, links_of, load
 
@@ -190,3 +191,17 @@ def test_missing_blocks_are_passed_upwards(spark, blocks, base):
     assert {c for c in left if not reached(left, [c]) <= set(left)} == broken & set(left)
     assert gone in broken and graph.reachable(spark.createDataFrame([(gone,)], "cid string"), graph.block_edges(table)).count() == 1
     assert cidf.CID_TEXT_PATTERN
+
+
+def test_each_catalog_partition_is_one_file(spark):
+    store = open_store(spark, os.path.join(data_root(), "sf0.01"), "buckets")
+    store.replace_partitions("blob_rows", store.read("blob_rows").repartition(5).withColumn("size_bytes", F.lit(1).cast("long")))
+    folders = glob.glob(f"{store._path('blob_rows')}/network=*/epoch_bucket=*")
+    assert folders and all(len(glob.glob(f"{folder}/*.parquet")) == 1 for folder in folders)
+
+
+def test_small_archives_share_tasks():
+    files = [(f"{i:03}.car", 1000) for i in range(100)] + [("large.car", 1 << 30)]
+    tasks = [task.files for task in in_tasks(files)]
+    assert [file for task in tasks for file in task] == files
+    assert len(tasks) == 5 and tasks[-1] == files[-1:]
