@@ -95,16 +95,16 @@ def process_batch(
 ) -> None:
     """Index one micro-batch of pushed records into the store."""
     # Bodies are parsed, validated and hashed once per batch; the checked rows
-    # (payload bytes included, hex text dropped) feed both the narrow record
-    # path and the block writes.
-    full = checked_with_blocks(batch, params, network).checkpoint()
+    # (payload bytes included, hex text dropped) are written as a table.  The
+    # record path reads its narrow columns alone, the block writes the rest.
+    full = store.staged("pushes", checked_with_blocks(batch, params, network))
     records = new_records(store, full.drop("payload", "meta_hex", "meta_cid_hex")).checkpoint()
     store.append("quarantine", records.where(F.col("error").isNotNull()).select("push_id", "received_at", "error"))
     accepted = records.where(F.col("error").isNull())
     if accepted.isEmpty():
         return
     # Blocks are idempotent by CID, so copies and replays need no filtering
-    # here; the payload crosses one shuffle, reduced per CID map-side.
+    # here.
     dag.store_new_blocks(store, blocks_of(full))
 
     flags = accepted.where("finalize").select(
