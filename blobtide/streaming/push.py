@@ -44,7 +44,7 @@ KEYS = ["network", "epoch"]
 
 def checked_with_blocks(batch: DataFrame, params: DataFrame, network: str) -> DataFrame:
     """Checked records with the payload bytes and metadata node bytes kept."""
-    rows = P.for_network(P.parsed(batch), params, network)
+    rows = P.for_network(P.fields(batch), params, network)
     checked = P.with_checks(rows, keep_payload=True).drop("slots_per_epoch", "data_cid_hex", "data")
     return nodes.with_metadata_node(checked).withColumn("meta_cid", F.when(F.col("error").isNull(), F.col("meta_cid")))
 

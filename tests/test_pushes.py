@@ -97,6 +97,31 @@ def test_each_body_is_read_once(spark):
     assert plan_of(P.checked(frame(spark, [json.dumps(GOOD)]), params(spark))).count("from_json(") == 1
 
 
+def test_payloads_do_not_pass_the_json_reader(spark):
+    hexed = "aB" * BLOB
+    good = json.dumps(dict(GOOD, data="0x" + hexed))
+    # Made-up bodies whose payload text stands in unusual places, or next to the mark.
+    bodies = {
+        good: "0x" + hexed,
+        good.replace('"data": "0x', '"data"\t:\n"'): hexed,
+        good[:-1] + ', "data": "0x12"}': "0x12",
+        good[:-1] + ', "more": "' + P.MARK + '"}': "0x" + hexed,
+        json.dumps({"tx_hash": {"data": hexed}, "data": "0x34"}): "0x34",
+        '{"tx_hash": \'"data":"' + hexed + '"\'}': "",
+        json.dumps({'a"data': hexed}): "",
+        json.dumps(dict(GOOD, data=P.MARK)): P.MARK,
+        good[:-1]: "",
+    }
+    rows = frame(spark, list(bodies))
+    assert [r["data"] for r in P.parsed(rows).orderBy("push_id").collect()] == list(bodies.values())
+    tx = [r["tx_hash"] for r in P.parsed(rows).orderBy("push_id").collect()]
+    assert tx[4:6] == ['{"data":"' + hexed + '"}', '"data":"' + hexed + '"']
+    errors = [r["error"] for r in P.checked(rows, params(spark)).orderBy("push_id").collect()]
+    assert errors[:4] + errors[7:] == [None, None, "wrong_size", None, "invalid_hex", "malformed"]
+    read = P.with_payload_apart(rows).orderBy("push_id").select(F.octet_length("body").alias("n")).collect()
+    assert read[0]["n"] < 1000 and read[1]["n"] < 1000
+
+
 def test_only_copied_records_are_shuffled(spark):
     at = dt.datetime(2025, 1, 1)
     rows = [(i, at, json.dumps(dict(GOOD, data="0x", slot=i))) for i in [*range(6), 3, 3, 5]] + [(None, at, "{}")] * 2
