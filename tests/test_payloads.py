@@ -7,7 +7,7 @@ import pytest
 from blobtide.operators import merge
 from blobtide.plans import dag, ingest
 from blobtide.plans.store import Store, open_store
-from blobtide.session import Tables
+from blobtide.session import Tables, prepare
 
 BLOCKS = "cid string, codec string, size_bytes long, data binary, children array<string>"
 
@@ -23,6 +23,14 @@ def test_payloads_of_epochs_are_distinct_and_unsorted(spark, small_dir):
     assert 0 < payloads.count() == payloads.select("cid").distinct().count()
 
 
+def test_tasks_after_a_shuffle_are_small(spark):
+    key = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    session = spark.newSession()
+    assert prepare(session).conf.get(key) == "4MB"
+    session.conf.set(key, "16MB")
+    assert prepare(session).conf.get(key) == "16MB"
+
+
 @pytest.mark.parametrize("broadcast", [100_000, 0])
 def test_new_blocks_are_stored_once_and_unsorted(spark, monkeypatch, broadcast):
     monkeypatch.setattr(merge, "BROADCAST_KEYS", broadcast)
