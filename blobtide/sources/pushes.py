@@ -62,11 +62,12 @@ def with_payload_apart(pushes: DataFrame) -> DataFrame:
     escaped or in single quotes before that text stay whole, like all others
     without such a payload; both columns are then null.
     """
-    raw, size = F.col("body").cast("binary"), 2 * BLOB_SIZE
+    raw, size = F.col("_raw"), 2 * BLOB_SIZE
     name = F.octet_length(F.substring_index("body", '"data"', 1)) + 6
     lead = F.regexp_extract(F.substring(raw, F.col("_name") + 1, F.lit(40)).cast("string"), r'^[ \t\r\n]*:[ \t\r\n]*"(0x)?', 0)
     split = (
-        pushes.withColumn("_name", name)
+        pushes.withColumn("_raw", F.col("body").cast("binary"))
+        .withColumn("_name", name)
         .withColumn("_lead", F.octet_length(lead))
         .withColumn("_start", F.col("_name") + F.col("_lead"))
         .withColumn("_before", F.substring(raw, F.lit(1), F.col("_start")).cast("string"))
