@@ -92,6 +92,8 @@ def push_receipts_by_epoch(spark: SparkSession, base: str, network: str = "mainn
     """Per pushed epoch: accepted, rejected, distinct blobs, finalization and late records."""
     t = Tables(spark, base)
     rec = P.checked(t.blob_pushes, t.chain_params, network).where(~F.col("malformed") & (F.col("epoch") != 0))
+    # Used several times below, so the narrow columns are kept and bodies are read once.
+    rec = rec.select("epoch", "slot", "blob_index", "commitment", "received_at", "finalize", "error").checkpoint()
     ok = F.col("error").isNull()
     per_epoch = rec.groupBy("epoch").agg(
         F.count_if(ok).alias("accepted"),

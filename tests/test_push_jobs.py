@@ -48,6 +48,11 @@ def test_receipts_by_epoch(spark):
     assert got == want
 
 
+def test_receipts_read_each_body_once(spark, small_dir):
+    receipts = push.push_receipts_by_epoch(spark, small_dir)
+    assert "from_json(" not in receipts._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_commitment_key_upsert_keeps_commitments_unique(spark):
     base = os.path.join(data_root(), "sf0.01")
     t = Tables(spark, base)
