@@ -142,3 +142,16 @@ def test_archive_members_are_unsorted(spark, small_dir):
     found = export.member_blocks(members, t.dag_blocks)
     assert "Sort" not in found._jdf.queryExecution().executedPlan().toString()
     assert found.count() == members.where("present").count()
+
+
+def test_payloads_keep_to_their_parts_however_many_shuffle_partitions_there_are(spark):
+    table = spark.range(1000).withColumn("data", F.expr("repeat(cast(id as string), 10)"))
+    parts = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", merge.MOST_PARTS + 11)
+    try:
+        joined = merge.join_in_parts(table, 1000, spark.range(0, 2000, 2), "id")
+        plan = joined._jdf.queryExecution().executedPlan().toString()
+        assert rows(joined) == sorted(((i, str(i) * 10) for i in range(0, 1000, 2)), key=repr)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", parts)
+    assert plan.count(", 5)") == 2 and f", {merge.MOST_PARTS + 11})" not in plan
