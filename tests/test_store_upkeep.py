@@ -205,3 +205,15 @@ def test_small_archives_share_tasks():
     tasks = [task.files for task in in_tasks(files)]
     assert [file for task in tasks for file in task] == files
     assert len(tasks) == 5 and tasks[-1] == files[-1:]
+
+
+def test_first_upsert_writes_each_partition_once_and_keeps_the_others(spark, tmp_path, monkeypatch):
+    rows = [("a", 1, 10), ("a", 1023, 20), ("a", 1024, 30), ("b", 1, 40), (None, 1, 50)]
+    schema = "network string, epoch long, size_bytes long"
+    spark.createDataFrame(rows, schema).write.parquet(str(tmp_path / "blob_rows.parquet"))
+    store = open_store(spark, str(tmp_path), "first")
+    # The whole seed is not written first, to be overwritten in part.
+    monkeypatch.setattr(store, "_materialize", None)
+    store.replace_partitions("blob_rows", spark.createDataFrame([("a", 1, 11), ("a", 5, 12), ("c", 1, 60)], schema))
+    got = {(r["network"], r["epoch"], r["size_bytes"]) for r in store.read("blob_rows").collect()}
+    assert got == {("a", 1, 11), ("a", 5, 12), ("c", 1, 60), *rows[2:]}
